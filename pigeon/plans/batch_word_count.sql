@@ -1,0 +1,32 @@
+-- Word occurrences per (word, spam flag, five-minute bucket) over every valid
+-- landed row.  Upper-case dotted I and a word-final capital sigma are mapped
+-- first so that lower() matches Unicode full case mapping.
+WITH spam AS (
+  SELECT DISTINCT regexp_replace(spamPhoneNo, '[\P{Nd}\x{10000}-\x{10FFFF}]', '', 'g') AS spam_norm
+  FROM spam_numbers
+),
+good AS (
+  SELECT content,
+         regexp_replace(sender, '[\P{Nd}\x{10000}-\x{10FFFF}]', '', 'g') AS sender_norm,
+         CAST(timestamp AS BIGINT) AS secs
+  FROM sms_raw
+  WHERE sender IS NOT NULL AND recipient IS NOT NULL
+    AND regexp_full_match(timestamp, '[+-]?[0-9]+')
+    AND TRY_CAST(timestamp AS BIGINT) BETWEEN -62135596800 AND 253402300799
+),
+flagged AS (
+  SELECT g.*, s.spam_norm IS NOT NULL AS spam
+  FROM good g LEFT JOIN spam s ON g.sender_norm = s.spam_norm AND s.spam_norm <> ''
+),
+occ AS (
+  SELECT unnest(regexp_extract_all(
+           lower(regexp_replace(replace(content, 'İ', 'i̇'), '(\p{L}\p{M}*)Σ([^\p{L}\p{M}]|$)', '\1ς\2', 'g')),
+           '[\p{L}\p{M}\p{N}]+(?:''[\p{L}\p{M}\p{N}]+)*')) AS word,
+         spam,
+         secs - (((secs % 300) + 300) % 300) AS bucket
+  FROM flagged
+  WHERE content IS NOT NULL
+)
+SELECT word, spam, to_timestamp(bucket) AS sms_timestamp, CAST(count(*) AS INTEGER) AS frequency
+FROM occ
+GROUP BY word, spam, bucket
