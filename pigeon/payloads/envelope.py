@@ -27,18 +27,26 @@ FIRST_RECORD = r"^[\r\n]*+(" + FIELD + r"(?:," + FIELD + r")*+)"
 _EDGE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
-def _unquote(f: Column) -> Column:
+def _unquote(f: Column, trim: bool) -> Column:
     quoted = F.regexp_extract(f, r'(?s)^[ \t]*"((?:[^"]|"")*)"', 1)
     rest = F.regexp_extract(f, r'(?s)^[ \t]*(?:"[^"]*")+(.*)\z', 1)
+    if not trim:
+        # Blanks around a quoted value are not part of it.
+        rest = F.regexp_replace(rest, r"^[ \t]+\z", "")
     value = F.when(f.rlike(r'^[ \t]*"'), F.concat(F.regexp_replace(quoted, '""', '"'), rest)).otherwise(f)
-    return F.regexp_replace(value, _EDGE, "")
+    return F.regexp_replace(value, _EDGE, "") if trim else value
 
 
-def record_fields(content: Column) -> Column:
-    """Array of the unquoted, trimmed fields of the first record."""
+def record_fields(content: Column, trim: bool = True) -> Column:
+    """Array of the unquoted fields of the first record.
+
+    With ``trim`` (the parsing rule of the enrichment job) characters up to
+    U+0020 are removed from both ends of every field, even inside quotes;
+    without it, values come back exactly as written.
+    """
     record = F.regexp_extract(content, FIRST_RECORD, 1)
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit("," + "(" + FIELD + ")"), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(raw, lambda f: _unquote(f, trim))
 
 
 def header_names(schema: Column, delimiter: str = ",") -> Column:
@@ -46,7 +54,9 @@ def header_names(schema: Column, delimiter: str = ",") -> Column:
     return F.split(schema, "\\Q" + delimiter + "\\E", -1)
 
 
-def parse_record(schema: Column, content: Column, decoded: Column, fields=RAW_FIELDS) -> Column:
+def parse_record(
+    schema: Column, content: Column, decoded: Column, fields=RAW_FIELDS, trim: bool = True
+) -> Column:
     """Struct of the wanted fields plus ``error``.
 
     error is NULL for a good record, else 'undecodable', 'missing_column'
@@ -55,7 +65,7 @@ def parse_record(schema: Column, content: Column, decoded: Column, fields=RAW_FI
     an empty field is an empty string.
     """
     names = header_names(F.coalesce(schema, F.lit("")))
-    values = record_fields(F.coalesce(content, F.lit("")))
+    values = record_fields(F.coalesce(content, F.lit("")), trim)
     positions = {f: F.array_position(names, F.lit(f)) for f in fields}
     missing = F.lit(False)
     for p in positions.values():
