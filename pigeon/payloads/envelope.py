@@ -28,8 +28,9 @@ _EDGE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _unquote(f: Column, trim: bool) -> Column:
-    quoted = F.regexp_extract(f, r'(?s)^[ \t]*"((?:[^"]|"")*)"', 1)
-    rest = F.regexp_extract(f, r'(?s)^[ \t]*(?:"[^"]*")+(.*)\z', 1)
+    # Possessive runs keep the regex engine from recursing once per character.
+    quoted = F.regexp_extract(f, r'(?s)^[ \t]*+"((?:[^"]++|"")*+)"', 1)
+    rest = F.regexp_extract(f, r'(?s)^[ \t]*+(?:"[^"]*+")++(.*)\z', 1)
     if not trim:
         # Blanks around a quoted value are not part of it.
         rest = F.regexp_replace(rest, r"^[ \t]+\z", "")
