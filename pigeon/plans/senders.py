@@ -9,7 +9,11 @@ from pigeon.functions.phone import digits, phone_issue
 from pigeon.operators.lookups import small_side, spam_list
 from pigeon.plans._shared import messages, tables
 
-_NAMED_RECIPIENT = F.when(F.length("recipient_norm") > 0, F.col("recipient_norm"))
+
+
+def _named_recipient():
+    """The recipient digits, NULL when empty (so distinct counts skip them)."""
+    return F.when(F.length("recipient_norm") > 0, F.col("recipient_norm"))
 
 
 def sender_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +24,7 @@ def sender_activity(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("sender_norm")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_distinct(_NAMED_RECIPIENT).alias("recipients"),
+            F.count_distinct(_named_recipient()).alias("recipients"),
             F.min("sms_timestamp").alias("first_sms"),
             F.max("sms_timestamp").alias("last_sms"),
             F.count_distinct("country").alias("countries"),
@@ -53,7 +57,7 @@ def bulk_sender_buckets(spark: SparkSession, folder: str, min_messages: int = 20
         .groupBy("sender_norm", "bucket")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_distinct(_NAMED_RECIPIENT).alias("recipients"),
+            F.count_distinct(_named_recipient()).alias("recipients"),
             F.max("is_spam").alias("is_spam"),
         )
         .where(F.col("messages") >= min_messages)
@@ -128,7 +132,7 @@ def spam_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("sender_norm")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_distinct(_NAMED_RECIPIENT).alias("recipients"),
+            F.count_distinct(_named_recipient()).alias("recipients"),
             F.min("sms_timestamp").alias("first_sms"),
             F.max("sms_timestamp").alias("last_sms"),
         )
