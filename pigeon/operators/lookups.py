@@ -34,10 +34,19 @@ def country_lookup(countries: DataFrame) -> DataFrame:
 
     Codes compare exactly (case and spaces count; ``NA`` is a code).  Exact
     repeats count once; among differing rows of a code the smallest name
-    wins, then the smallest coordinates.  ``lookup_rows`` counts the rows
+    wins, then a row with coordinates, then the smallest coordinates.
+    ``lookup_rows`` counts the rows
     given for the code.
     """
-    best = F.min(F.struct("name", "latitude", "longitude"))
+    best = F.min(
+        F.struct(
+            "name",
+            F.col("latitude").isNull().alias("_no_lat"),
+            "latitude",
+            F.col("longitude").isNull().alias("_no_lon"),
+            "longitude",
+        )
+    )
     return (
         countries.groupBy("country")
         .agg(best.alias("_best"), F.count(F.lit(1)).alias("lookup_rows"))

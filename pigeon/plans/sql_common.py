@@ -33,11 +33,12 @@ SPAM = f"""spam AS (
 )"""
 
 LOOKUP = """lookup AS (
-  SELECT country, arg_min(name, (name, latitude, longitude)) AS name,
-         arg_min(latitude, (name, latitude, longitude)) AS latitude,
-         arg_min(longitude, (name, latitude, longitude)) AS longitude,
-         count(*) AS lookup_rows
-  FROM countries GROUP BY country
+  SELECT country, b.name AS name, b.latitude AS latitude, b.longitude AS longitude, lookup_rows FROM (
+    SELECT country,
+           arg_min({'name': name, 'latitude': latitude, 'longitude': longitude},
+                   (name, latitude IS NULL, latitude, longitude IS NULL, longitude)) AS b,
+           count(*) AS lookup_rows
+    FROM countries GROUP BY country)
 )"""
 
 
