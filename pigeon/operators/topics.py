@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pigeon.functions.sendtime import epoch_seconds_or_null
 from pigeon.operators.enrich import enrich_messages
 from pigeon.payloads import codec
-from pigeon.payloads.envelope import parse_record
+from pigeon.payloads.envelope import parse_records
 from pigeon.schemas import RAW_FIELDS
 
 TOPIC_KEY = ["topic", "partition", "offset"]
@@ -28,20 +28,18 @@ def parse_raw_records(records: DataFrame) -> DataFrame:
     stay alongside; the record's publish time is renamed ``publish_time``
     so that ``timestamp`` is the message's send-time text.
     """
-    env = records.withColumn("_env", codec.decode_envelope("value"))
-    parsed = env.withColumn(
-        "_rec", parse_record(F.col("_env.schema"), F.col("_env.content"), F.col("_env.decoded"))
-    )
     topic_cols = [
         F.col(c).alias("publish_time") if c == "timestamp" else F.col(c)
         for c in records.columns
     ]
-    return parsed.select(
-        *topic_cols,
+    env = records.select(*topic_cols, codec.decode_envelope("value").alias("_env")).select(
+        *[c if c != "timestamp" else "publish_time" for c in records.columns],
         F.col("_env.schema").alias("header"),
-        *[F.col(f"_rec.{f}").alias(f) for f in RAW_FIELDS],
-        F.col("_rec.error").alias("error"),
+        F.col("_env.content").alias("_text"),
+        F.col("_env.decoded").alias("_decoded"),
     )
+    parsed = parse_records(env, "header", "_text", "_decoded")
+    return parsed.drop("_text", "_decoded")
 
 
 def raw_record_reason():

@@ -14,7 +14,7 @@ parsing stays in the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeon.schemas import RAW_FIELDS
@@ -55,32 +55,44 @@ def header_names(schema: Column, delimiter: str = ",") -> Column:
     return F.split(schema, "\\Q" + delimiter + "\\E", -1)
 
 
-def parse_record(
-    schema: Column, content: Column, decoded: Column, fields=RAW_FIELDS, trim: bool = True
-) -> Column:
-    """Struct of the wanted fields plus ``error``.
+def parse_records(
+    df: DataFrame,
+    schema: str,
+    content: str,
+    decoded: str,
+    fields=RAW_FIELDS,
+    trim: bool = True,
+    error: str = "error",
+) -> DataFrame:
+    """Add the wanted fields of each self-describing record, plus ``error``.
 
     error is NULL for a good record, else 'undecodable', 'missing_column'
     (a wanted name is not in the header, exact case) or 'short_record'
     (fewer fields than header names).  Fields are NULL for a bad record;
-    an empty field is an empty string.
+    an empty field is an empty string.  The header names and the parsed
+    fields are computed once per row, in their own projection, and then
+    looked up by position.
     """
-    names = header_names(F.coalesce(schema, F.lit("")))
-    values = record_fields(F.coalesce(content, F.lit("")), trim)
-    positions = {f: F.array_position(names, F.lit(f)) for f in fields}
+    step = df.withColumns(
+        {
+            "_names": header_names(F.coalesce(F.col(schema), F.lit(""))),
+            "_fields": record_fields(F.coalesce(F.col(content), F.lit("")), trim),
+        }
+    )
+    step = step.withColumns({f"_pos_{f}": F.array_position("_names", F.lit(f)).cast("int") for f in fields})
     missing = F.lit(False)
-    for p in positions.values():
-        missing = missing | (p == 0)
-    error = (
-        F.when(~F.coalesce(decoded, F.lit(False)), F.lit("undecodable"))
+    for f in fields:
+        missing = missing | (F.col(f"_pos_{f}") == 0)
+    err = (
+        F.when(~F.coalesce(F.col(decoded), F.lit(False)), F.lit("undecodable"))
         .when(missing, F.lit("missing_column"))
-        .when(F.size(values) < F.size(names), F.lit("short_record"))
+        .when(F.size("_fields") < F.size("_names"), F.lit("short_record"))
+    )
+    step = step.withColumn(error, err)
+    out = step.withColumns(
+        {f: F.when(F.col(error).isNull(), F.element_at("_fields", F.col(f"_pos_{f}"))) for f in fields}
     )
-    out = [
-        F.when(error.isNull(), F.element_at(values, p.cast("int"))).alias(f)
-        for f, p in positions.items()
-    ]
-    return F.struct(*out, error.alias("error"))
+    return out.drop("_names", "_fields", *[f"_pos_{f}" for f in fields])
 
 
 def csv_field(c: Column) -> Column:
