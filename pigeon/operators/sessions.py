@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_MICROS = 1_000_000
+
 
 def sessionize(
     events: DataFrame, key: str, time: str, gap: int = 1800, bin_seconds: int = 300
 ) -> DataFrame:
-    """Add ``session_start`` (epoch seconds) to every event.
+    """Add ``session_start`` (a TIMESTAMP) to every event.
 
     An event starts a session when the key has no event in the ``gap``
     seconds before it.  Equal times belong to one session.  ``time`` is a
@@ -24,12 +26,14 @@ def sessionize(
     """
     e = (
         events.where(F.col(time).isNotNull())
-        .withColumn("_t", F.unix_micros(time) / F.lit(1_000_000.0))
-        .withColumn("_bin", F.floor(F.col("_t") / bin_seconds))
+        .withColumn("_t", F.unix_micros(time))
+        .withColumn("_bin", F.floor(F.col("_t") / F.lit(bin_seconds * _MICROS)))
     )
-    # Latest event of the key before this one, inside the bin.
+    # Latest earlier time of the key inside the bin.  Range frames treat
+    # events at the same time alike, whatever order a task sees them in.
     in_bin = Window.partitionBy(key, "_bin").orderBy("_t")
-    e = e.withColumn("_prev_in_bin", F.max("_t").over(in_bin.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier = in_bin.rangeBetween(Window.unboundedPreceding, -1)
+    e = e.withColumn("_prev_in_bin", F.max("_t").over(earlier))
     # Latest event of the key in the bins that can reach back ``gap`` seconds.
     bins = e.groupBy(key, "_bin").agg(F.max("_t").alias("_bin_max"))
     reach = gap // bin_seconds + 1
@@ -39,16 +43,17 @@ def sessionize(
     prev = F.greatest("_prev_in_bin", "_prev_bins")
     e = e.withColumn(
         "_start",
-        F.when(prev.isNull() | (F.col("_t") - prev >= gap), F.col("_t")),
+        F.when(prev.isNull() | (F.col("_t") - prev >= gap * _MICROS), F.col("_t")),
     )
     # The session an event belongs to started at the latest start up to it.
     e = e.withColumn(
-        "_start_in_bin", F.max("_start").over(in_bin.rowsBetween(Window.unboundedPreceding, 0))
+        "_start_in_bin", F.max("_start").over(in_bin.rangeBetween(Window.unboundedPreceding, 0))
     )
     starts = e.groupBy(key, "_bin").agg(F.max("_start").alias("_bin_start"))
     before = Window.partitionBy(key).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_carried", F.max("_bin_start").over(before))
     e = e.join(starts.select(key, "_bin", "_carried"), [key, "_bin"])
-    return e.withColumn("session_start", F.coalesce("_start_in_bin", "_carried")).drop(
+    start = F.timestamp_micros(F.coalesce("_start_in_bin", "_carried"))
+    return e.withColumn("session_start", start).drop(
         "_t", "_bin", "_prev_in_bin", "_prev_bins", "_start", "_start_in_bin", "_carried"
     )

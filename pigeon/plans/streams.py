@@ -149,7 +149,7 @@ def streaming_sender_sessions(
         F.count_if("is_spam").alias("spam_messages"),
     ).select(
         "sender_norm",
-        F.timestamp_micros(F.round(F.col("session_start") * 1_000_000).cast("long")).alias("session_start"),
+        "session_start",
         "session_end",
         "messages",
         "spam_messages",
