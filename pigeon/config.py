@@ -62,3 +62,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written table,
+    not from the start) and computes the data exactly once.  Returns the
+    re-read DataFrame and the folder, which the caller may release once a
+    later step has replaced it.
+    """
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``materialize`` made earlier in the same run."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

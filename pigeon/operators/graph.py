@@ -14,12 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeon.config import checkpoint_root
+from pigeon.config import materialize, release
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round's result in the checkpoint folder."""
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Materialises each round's result in the shared checkpoint folder and
+    releases the previous round's folder once it is no longer read."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.live: dict[str, str] = {}
+
+    def cut(self, df: DataFrame, slot: str = "state") -> DataFrame:
+        out, path = materialize(self.spark, df, f"{self.name}-{slot}")
+        old = self.live.get(slot)
+        self.live[slot] = path
+        if old:
+            release(self.spark, old)
+        return out
 
 
 def connected_components(
@@ -32,15 +45,16 @@ def connected_components(
     each vertex jump to its label's label, which halves long chains; the
     loop stops when no label changes.  Returns (vertex, component).
     """
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    rounds = _Rounds(spark, "components")
+    pairs = rounds.cut(edges.select("src", "dst").distinct(), "pairs")
+    und = pairs.unionByName(
+        pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct()
-    und = _cut(und)
-    vertices = edges.select(F.col("src").alias("vertex")).unionByName(
-        edges.select(F.col("dst").alias("vertex"))
+    und = rounds.cut(und, "edges")
+    vertices = pairs.select(F.col("src").alias("vertex")).unionByName(
+        pairs.select(F.col("dst").alias("vertex"))
     ).distinct()
-    labels = _cut(vertices.withColumn("label", F.col("vertex")))
+    labels = rounds.cut(vertices.withColumn("label", F.col("vertex")), "labels0")
     for _ in range(max_rounds):
         spread = und.join(labels, und["src"] == labels["vertex"]).select(
             F.col("dst").alias("vertex"), "label"
@@ -50,7 +64,7 @@ def connected_components(
         jumped = best.join(hop, best["label"] == hop["_v"], "left").select(
             "vertex", F.least("label", F.coalesce("_l", "label")).alias("label")
         )
-        jumped = _cut(jumped)
+        jumped = rounds.cut(jumped, "labels1" if _ % 2 == 0 else "labels0")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
             .where(F.col("label") != F.col("_old"))
@@ -74,10 +88,10 @@ def reach_within(
     sources_at_min): the fewest hops from any source, and how many distinct
     sources reach the vertex in that many hops.
     """
-    checkpoint_root(spark)
-    e = _cut(edges.select("src", "dst").distinct())
-    reached = _cut(
-        sources.select("vertex", F.col("vertex").alias("source"), F.lit(0).alias("hops"))
+    rounds = _Rounds(spark, "reach")
+    e = rounds.cut(edges.select("src", "dst").distinct(), "edges")
+    reached = rounds.cut(
+        sources.select("vertex", F.col("vertex").alias("source"), F.lit(0).alias("hops")), "reached"
     )
     frontier = reached
     for h in range(1, max_hops + 1):
@@ -88,8 +102,8 @@ def reach_within(
             .join(reached.select("vertex", "source"), ["vertex", "source"], "left_anti")
             .withColumn("hops", F.lit(h))
         )
-        frontier = _cut(step)
-        reached = _cut(reached.unionByName(frontier))
+        frontier = rounds.cut(step, "frontier")
+        reached = rounds.cut(reached.unionByName(frontier), "reached")
     best = reached.groupBy("vertex").agg(F.min("hops").alias("hops"))
     return (
         reached.join(best, ["vertex", "hops"])
@@ -114,24 +128,24 @@ def pagerank(
     Every ``check_every`` rounds the result is checkpointed and the largest
     change measured; the loop ends below ``tol``.  Returns (vertex, score).
     """
-    checkpoint_root(spark)
-    w = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    rounds = _Rounds(spark, "pagerank")
+    w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
     out = w.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = _cut(
-        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    norm = rounds.cut(
+        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "edges"
     )
-    vertices = edges.select(F.col("src").alias("vertex")).unionByName(
-        edges.select(F.col("dst").alias("vertex"))
+    vertices = w.select(F.col("src").alias("vertex")).unionByName(
+        w.select(F.col("dst").alias("vertex"))
     ).distinct()
     senders = out.select(F.col("src").alias("vertex"), F.lit(False).alias("dangling"))
-    vertices = _cut(
+    vertices = rounds.cut(
         vertices.join(senders, "vertex", "left").select(
             "vertex", F.coalesce("dangling", F.lit(True)).alias("dangling")
-        )
+        ),
+        "vertices",
     )
     n = vertices.count()
-    ranks = _cut(vertices.withColumn("score", F.lit(1.0 / n)))
-    previous = ranks
+    ranks = rounds.cut(vertices.withColumn("score", F.lit(1.0 / n)), "ranks0")
     for i in range(1, max_rounds + 1):
         mass = ranks.agg(
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("_D")
@@ -141,7 +155,7 @@ def pagerank(
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
         )
-        ranks = (
+        new = (
             vertices.join(contrib, vertices["vertex"] == contrib["dst"], "left")
             .crossJoin(F.broadcast(mass))
             .select(
@@ -153,14 +167,15 @@ def pagerank(
                 ).alias("score"),
             )
         )
+        # Each round reads the last round's ranks twice (dangling mass and
+        # contributions), so every round is materialised to keep plans flat.
+        previous, ranks = ranks, rounds.cut(new, f"ranks{i % 2}")
         if i % check_every == 0 or i == max_rounds:
-            ranks = _cut(ranks)
             delta = (
                 ranks.join(previous.select("vertex", F.col("score").alias("_old")), "vertex")
                 .agg(F.max(F.abs(F.col("score") - F.col("_old"))))
                 .first()[0]
             )
-            previous = ranks
             if delta is not None and delta < tol:
                 break
     return ranks.select("vertex", "score")

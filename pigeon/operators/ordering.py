@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pigeon.config import checkpoint_root
+from pigeon.config import materialize
 
 
 def _scan_partition(value: str, out: str):
@@ -50,20 +50,20 @@ def running_max_before(
     """Add ``out``: the largest ``value`` among rows strictly before each row.
 
     ``order`` must identify rows uniquely.  The first row gets NULL.  The
-    per-task results are checkpointed to the shared checkpoint folder so that
+    per-task results are written to the shared checkpoint folder so that
     both passes see exactly the same ranges.
     """
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = T.StructType(
         df.schema.fields
         + [T.StructField(out, T.LongType()), T.StructField("_part", T.IntegerType())]
     )
-    scanned = (
+    scanned, _ = materialize(
+        spark,
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .mapInPandas(_scan_partition(value, out), schema)
-        .checkpoint()
+        .mapInPandas(_scan_partition(value, out), schema),
+        "running-max",
     )
     # One row per task: the largest value of every earlier range.
     ranges = scanned.groupBy("_part").agg(F.max(value).alias("_top"))

@@ -37,8 +37,11 @@ SMS_WIRE = T.StructType(
     ]
 )
 
-_decode_envelopes = F.arrow_udf(wire.decode_envelopes, ENVELOPE)
-_decode_sms = F.arrow_udf(wire.decode_sms, SMS_WIRE)
+# The decoders are pure functions, but they are declared non-deterministic so
+# that the optimizer neither copies them into pushed-down filters (decoding
+# every record twice) nor moves them below a repartition into fewer tasks.
+_decode_envelopes = F.arrow_udf(wire.decode_envelopes, ENVELOPE).asNondeterministic()
+_decode_sms = F.arrow_udf(wire.decode_sms, SMS_WIRE).asNondeterministic()
 _encode_envelopes = F.arrow_udf(wire.encode_envelopes, T.BinaryType())
 _encode_sms = F.arrow_udf(wire.encode_sms, T.BinaryType())
 

@@ -23,11 +23,17 @@ from pigeon.streaming.readers import read_word_counts, read_word_count_rows
 
 
 def _raw_stream(spark, folder, pattern):
-    return read_topic_table_stream(spark, folder, pattern, file_glob="raw_topic.parquet")
+    return read_topic_table_stream(
+        spark, folder, pattern, file_glob="raw_topic.parquet",
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def _enriched_stream(spark, folder, pattern):
-    return read_topic_table_stream(spark, folder, pattern, file_glob="enriched_topic.parquet")
+    return read_topic_table_stream(
+        spark, folder, pattern, file_glob="enriched_topic.parquet",
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def _wait(queries) -> None:

@@ -56,14 +56,19 @@ def read_topic_table_stream(
     pattern: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream stored topic records from Parquet files in a folder.
 
     Each new file is picked up once, in the order files appear, which plays
     the part of new offsets arriving on a topic.  Only records whose topic
-    matches ``pattern`` are kept.
+    matches ``pattern`` are kept.  ``min_partitions`` spreads each
+    micro-batch round-robin over that many tasks (a few large files would
+    otherwise be decoded by a few tasks); Kafka's source does the same with
+    its ``minPartitions`` option.
     """
     reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).where(topic_matches(pattern))
+    df = reader.parquet(folder).where(topic_matches(pattern))
+    return df.repartition(min_partitions) if min_partitions else df
