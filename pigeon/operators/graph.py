@@ -7,14 +7,22 @@ to the shared checkpoint folder so lineage stays short and a lost executor
 costs one round, not the whole run.  High-degree vertices (help desks, bulk
 senders) only appear as join keys on the edge side, where AQE's skew-join
 handling splits them.
+
+The edge and per-vertex tables that every round reads are written as
+tables bucketed on their join keys, with as many buckets as shuffle
+partitions: a round then joins edges to the current labels or ranks
+without moving either, and in PageRank the only shuffle left is of the
+partially summed contributions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeon.config import materialize, release
+from pigeon.config import materialize, release, work_dir
 
 
 class _Rounds:
@@ -24,16 +32,43 @@ class _Rounds:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.live: dict[str, str] = {}
+        self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.live: dict[str, tuple[str, str | None]] = {}
 
-    def cut(self, df: DataFrame, slot: str = "state") -> DataFrame:
-        out, path = materialize(self.spark, df, f"{self.name}-{slot}")
+    def _swap(self, slot: str, path: str, table: str | None) -> None:
         old = self.live.get(slot)
-        self.live[slot] = path
+        self.live[slot] = (path, table)
         if old:
-            release(self.spark, old)
+            old_path, old_table = old
+            if old_table:
+                self.spark.sql(f"DROP TABLE IF EXISTS {old_table}")
+            release(self.spark, old_path)
+
+    def cut(self, df: DataFrame, slot: str = "state") -> DataFrame:
+        """Write the round's result as Parquet and read it back."""
+        out, path = materialize(self.spark, df, f"{self.name}-{slot}")
+        self._swap(slot, path, None)
         return out
 
+    def bucketed(self, df: DataFrame, key: str, slot: str) -> DataFrame:
+        """Write the result as a table bucketed (and sorted) by ``key``.
+
+        Tables bucketed on their join keys into the same number of buckets
+        as the shuffle partitions join each other, and the output of an
+        aggregation on that key, without a shuffle.
+        """
+        path = work_dir(self.spark, f"{self.name}-{slot}")
+        table = f"pigeon_{self.name}_{slot}_{uuid.uuid4().hex[:12]}"
+        (
+            df.write.bucketBy(self.parts, key)
+            .sortBy(key)
+            .option("path", path)
+            .mode("overwrite")
+            .saveAsTable(table)
+        )
+        self._swap(slot, path, table)
+        return self.spark.table(table)
+
 
 def connected_components(
     spark: SparkSession, edges: DataFrame, max_rounds: int = 100
@@ -50,11 +85,11 @@ def connected_components(
     und = pairs.unionByName(
         pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct()
-    und = rounds.cut(und, "edges")
+    und = rounds.bucketed(und, "src", "edges")
     vertices = pairs.select(F.col("src").alias("vertex")).unionByName(
         pairs.select(F.col("dst").alias("vertex"))
     ).distinct()
-    labels = rounds.cut(vertices.withColumn("label", F.col("vertex")), "labels0")
+    labels = rounds.bucketed(vertices.withColumn("label", F.col("vertex")), "vertex", "labels0")
     for _ in range(max_rounds):
         spread = und.join(labels, und["src"] == labels["vertex"]).select(
             F.col("dst").alias("vertex"), "label"
@@ -64,7 +99,7 @@ def connected_components(
         jumped = best.join(hop, best["label"] == hop["_v"], "left").select(
             "vertex", F.least("label", F.coalesce("_l", "label")).alias("label")
         )
-        jumped = rounds.cut(jumped, "labels1" if _ % 2 == 0 else "labels0")
+        jumped = rounds.bucketed(jumped, "vertex", "labels1" if _ % 2 == 0 else "labels0")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
             .where(F.col("label") != F.col("_old"))
@@ -131,21 +166,24 @@ def pagerank(
     rounds = _Rounds(spark, "pagerank")
     w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
     out = w.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = rounds.cut(
-        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "edges"
+    norm = rounds.bucketed(
+        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")),
+        "src",
+        "edges",
     )
     vertices = w.select(F.col("src").alias("vertex")).unionByName(
         w.select(F.col("dst").alias("vertex"))
     ).distinct()
     senders = out.select(F.col("src").alias("vertex"), F.lit(False).alias("dangling"))
-    vertices = rounds.cut(
+    vertices = rounds.bucketed(
         vertices.join(senders, "vertex", "left").select(
             "vertex", F.coalesce("dangling", F.lit(True)).alias("dangling")
         ),
+        "vertex",
         "vertices",
     )
     n = vertices.count()
-    ranks = rounds.cut(vertices.withColumn("score", F.lit(1.0 / n)), "ranks0")
+    ranks = rounds.bucketed(vertices.withColumn("score", F.lit(1.0 / n)), "vertex", "ranks0")
     for i in range(1, max_rounds + 1):
         mass = ranks.agg(
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("_D")
@@ -168,8 +206,8 @@ def pagerank(
             )
         )
         # Each round reads the last round's ranks twice (dangling mass and
-        # contributions), so every round is materialised to keep plans flat.
-        previous, ranks = ranks, rounds.cut(new, f"ranks{i % 2}")
+        # contributions), so every round is checkpointed to keep plans flat.
+        previous, ranks = ranks, rounds.bucketed(new, "vertex", f"ranks{i % 2}")
         if i % check_every == 0 or i == max_rounds:
             delta = (
                 ranks.join(previous.select("vertex", F.col("score").alias("_old")), "vertex")
