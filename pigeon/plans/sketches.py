@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeon.functions.text import words
-from pigeon.operators.sketches import distinct_sketch, estimate, heavy_hitters
+from pigeon.functions.sendtime import hour_start
+from pigeon.operators.sketches import distinct_sketch, estimate, heavy_hitters, merged_estimate
 from pigeon.operators.topics import good_enriched_records
 from pigeon.plans._shared import messages, tables
 from pigeon.sources.topics import topic_matches
@@ -53,3 +54,21 @@ def approx_top_words(
     occ = recs.select(F.col("is_spam").alias("spam"), F.explode(words("content")).alias("word"))
     hh = heavy_hitters(occ, ["spam"], "word", k=counters, top=top)
     return hh.select("spam", F.col("item").alias("word"), "estimate")
+
+
+def hourly_senders_from_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct senders per hour and spam flag, merged from the
+    stored five-minute sender sketches.
+
+    The five-minute sketches are written once to the shared checkpoint
+    folder (as a job would keep them) and the hourly figures are unions of
+    those sketches: no message is read again, and the estimate is that of
+    the hour's distinct senders, not a sum of five-minute counts.
+    """
+    from pigeon.config import materialize
+
+    stored, _ = materialize(spark, sender_sketches(spark, folder), "sender-sketches")
+    return stored.groupBy(hour_start("bucket").alias("hour_start"), "is_spam").agg(
+        merged_estimate("senders_sketch").cast("double").alias("senders_estimate"),
+        F.count(F.lit(1)).alias("buckets"),
+    )

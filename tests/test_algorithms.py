@@ -184,3 +184,21 @@ def test_distinct_sketches_are_close_and_mergeable(spark):
     merged = sk.agg(merged_estimate("s").alias("e")).first().e
     exact_all = df.select("v").distinct().count()
     assert abs(merged - exact_all) <= 0.05 * exact_all
+
+
+def test_hourly_sender_estimates_merge_stored_sketches(spark, small_dir):
+    from pigeon.functions.sendtime import hour_start
+    from pigeon.plans._shared import messages
+    from pigeon.plans.sketches import hourly_senders_from_sketches
+
+    got = {(r.hour_start, r.is_spam): r.senders_estimate for r in hourly_senders_from_sketches(spark, small_dir).collect()}
+    exact = {
+        (r.h, r.is_spam): r.n
+        for r in messages(spark, small_dir)
+        .groupBy(hour_start("bucket").alias("h"), "is_spam")
+        .agg(F.count_distinct("sender_norm").alias("n"))
+        .collect()
+    }
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= max(0.05 * n, 0.5)
