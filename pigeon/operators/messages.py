@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pigeon.functions.sendtime import bucket_start
 from pigeon.operators.lookups import add_spam_flag

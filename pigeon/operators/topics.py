@@ -15,7 +15,6 @@ from pigeon.functions.sendtime import epoch_seconds_or_null
 from pigeon.operators.enrich import enrich_messages
 from pigeon.payloads import codec
 from pigeon.payloads.envelope import parse_records
-from pigeon.schemas import RAW_FIELDS
 
 TOPIC_KEY = ["topic", "partition", "offset"]
 

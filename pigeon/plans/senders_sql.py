@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the sender and contact reports return."""
 
-from pigeon.plans.sql_common import MESSAGES, SPAM, digits
+from pigeon.plans.sql_common import MESSAGES, digits
 
 SENDER_ACTIVITY = f"""{MESSAGES}
 SELECT sender_norm, count(*) AS messages,

@@ -10,8 +10,6 @@ from pigeon.functions.sendtime import hour_start, parse_send_time
 from pigeon.operators.lookups import add_spam_flag, country_lookup, small_side
 from pigeon.operators.topics import (
     decode_enriched_records,
-    enrich_raw_records,
-    good_enriched_records,
     parse_raw_records,
     raw_record_reason,
 )

@@ -18,7 +18,12 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as is.
+        return df
+    if splits >= min_partitions:
         return df
     return df.repartition(min_partitions)
 

@@ -7,7 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pigeon.operators.enrich import enrich_messages
 from pigeon.plans import enrichment, messages, words
