@@ -108,3 +108,18 @@ def late_arrivals(spark: SparkSession, folder: str, delay: int = 600) -> DataFra
             "behind_seconds",
         )
     )
+
+
+def load_with_quarantine(
+    spark: SparkSession, folder: str, messages_path: str, quarantine_path: str
+) -> None:
+    """Load landed rows: enriched good rows to one table, bad records to another.
+
+    The message table gets every good row (repeats kept); the quarantine
+    table gets one row per distinct bad record with its reason and number of
+    copies, so the rest can load while bad records are traced.
+    """
+    from pigeon.plans.enrichment import batch_sms_enrichment
+
+    batch_sms_enrichment(spark, folder, on_bad="drop").write.mode("overwrite").parquet(messages_path)
+    bad_row_quarantine(spark, folder).write.mode("overwrite").parquet(quarantine_path)

@@ -166,3 +166,25 @@ def publish_delay(spark: SparkSession, folder: str, pattern: str = RAW_TOPIC) ->
         "sms_timestamp", parse_send_time("timestamp")
     )
     return _delay_by_hour(good, "sms_timestamp", "publish_time")
+
+
+def store_country_backfill(spark: SparkSession, folder: str, path: str, topic: str = ENRICHED_TOPIC) -> None:
+    """Store the repaired messages apart from the originals, re-encoded.
+
+    Each repaired record is written as (topic, partition, offset, value):
+    the original message with the lookup's name and coordinates filled in,
+    ready to republish; the original records are left untouched.
+    """
+    from pigeon.payloads import codec
+
+    fixes = enriched_country_backfill(spark, folder).select(
+        "topic", "partition", "offset",
+        F.col("country_name").alias("_name"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
+    )
+    msgs = enriched_topic_decode(spark, folder)
+    repaired = msgs.join(fixes, ["topic", "partition", "offset"]).withColumns(
+        {"country_name": F.col("_name"), "latitude": F.col("_lat"), "longitude": F.col("_lon")}
+    )
+    repaired.select(
+        F.lit(topic).alias("topic"), "partition", "offset", codec.encode_sms().alias("value")
+    ).write.mode("overwrite").parquet(path)

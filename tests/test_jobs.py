@@ -169,3 +169,36 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<content:string,recipient:string,sender:string,timestamp:string>" in plan
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_lookup_readers(spark, scratch):
+    from pigeon.sources.files import read_countries_csv, read_spam_numbers_csv
+
+    with open(f"{scratch}/c.csv", "w", encoding="utf-8") as f:
+        f.write('country,latitude,longitude,name\nNA,-22.5,17.0,Namibia\nUM,,,"Islands, Minor"\nAX,1,2,Åland\n')
+    rows = {r.country: r for r in read_countries_csv(spark, f"{scratch}/c.csv").collect()}
+    assert rows["NA"].name == "Namibia" and rows["UM"].latitude is None
+    assert rows["UM"].name == "Islands, Minor" and rows["AX"].name == "Åland"
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write("code,lat,lon,name\nNA,1,2,x\n")
+    with pytest.raises(Exception):
+        read_countries_csv(spark, f"{scratch}/bad.csv").collect()
+    with open(f"{scratch}/s.csv", "w") as f:
+        f.write("spamPhoneNo\n0123\n 96-1 \n")
+    assert [r.spamPhoneNo for r in read_spam_numbers_csv(spark, f"{scratch}/s.csv").collect()] == ["0123", " 96-1 "]
+
+
+def test_quarantine_and_backfill_are_stored_apart(spark, small_dir, scratch):
+    from pigeon.payloads import codec
+    from pigeon.plans import landed, topics
+
+    landed.load_with_quarantine(spark, small_dir, f"{scratch}/messages", f"{scratch}/quarantine")
+    m = spark.read.parquet(f"{scratch}/messages").count()
+    q = spark.read.parquet(f"{scratch}/quarantine")
+    raw = spark.read.parquet(f"{small_dir}/sms_raw.parquet").count()
+    assert m + q.agg({"copies": "sum"}).first()[0] == raw
+    topics.store_country_backfill(spark, small_dir, f"{scratch}/backfill")
+    back = spark.read.parquet(f"{scratch}/backfill").withColumn("_m", codec.decode_sms("value"))
+    fixed = topics.enriched_country_backfill(spark, small_dir)
+    assert back.count() == fixed.count()
+    assert back.where("_m.country_name = ''").count() == 0
