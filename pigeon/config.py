@@ -17,12 +17,21 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for.  AQE re-plans joins and coalesces
 # shuffle partitions at run time; skew-join splitting protects the joins on
 # sender numbers, where one spam sender can hold a large share of all rows.
+#
+# Partition sizes: scans split at 256 MB and AQE aims shuffle partitions at
+# 128 MB, so a task's input fits comfortably in an executor's memory and
+# spills instead of failing when a key is hot.  Set
+# spark.sql.shuffle.partitions high for the cluster (for example four times
+# its cores); AQE merges the small partitions it leaves.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
 }
 
 
