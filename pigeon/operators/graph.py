@@ -12,7 +12,9 @@ The edge and per-vertex tables that every round reads are written as
 tables bucketed on their join keys, with as many buckets as shuffle
 partitions: a round then joins edges to the current labels or ranks
 without moving either, and in PageRank the only shuffle left is of the
-partially summed contributions.
+partially summed contributions.  Hubs, whose edges would overfill one
+bucket, are kept out of the bucketed table and joined against their own
+broadcast rows instead.
 """
 
 from __future__ import annotations
@@ -58,7 +60,8 @@ class _Rounds:
         aggregation on that key, without a shuffle.
         """
         path = work_dir(self.spark, f"{self.name}-{slot}")
-        table = f"pigeon_{self.name}_{slot}_{uuid.uuid4().hex[:12]}"
+        safe = "".join(ch if ch.isalnum() else "_" for ch in f"{self.name}_{slot}")
+        table = f"pigeon_{safe}_{uuid.uuid4().hex[:12]}"
         (
             df.write.bucketBy(self.parts, key)
             .sortBy(key)
@@ -70,6 +73,35 @@ class _Rounds:
         return self.spark.table(table)
 
 
+def _split_hubs(rounds: _Rounds, edges: DataFrame, key: str, slot: str):
+    """Split edges into (hubs, hub_edges, other_edges bucketed by ``key``).
+
+    A hub is a ``key`` holding more edges than an average bucket (a bulk
+    sender, a help desk).  Bucketing would put all of a hub's edges in one
+    task, so hub edges are kept apart, spread evenly, and joined against
+    the hubs' own rows, which are broadcast: there are at most as many hubs
+    as buckets, since their edges cannot add up to more than all edges.
+    """
+    total = edges.count()
+    degree = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
+    hubs = rounds.cut(
+        degree.where(F.col("_deg") > F.lit(total / rounds.parts)).select(F.col(key).alias("_hub")),
+        f"{slot}-hubs",
+    )
+    hub_edges = rounds.cut(
+        edges.join(F.broadcast(hubs), edges[key] == hubs["_hub"], "left_semi"), f"{slot}-hub-edges"
+    )
+    others = rounds.bucketed(
+        edges.join(F.broadcast(hubs), edges[key] == hubs["_hub"], "left_anti"), key, f"{slot}-others"
+    )
+    return hubs, hub_edges, others
+
+
+def _hub_rows(table: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
+    """The rows of the hubs (at most one per bucket), marked for broadcast."""
+    return F.broadcast(table.join(F.broadcast(hubs), table[key] == hubs["_hub"], "left_semi"))
+
+
 def connected_components(
     spark: SparkSession, edges: DataFrame, max_rounds: int = 100
 ) -> DataFrame:
@@ -85,14 +117,22 @@ def connected_components(
     und = pairs.unionByName(
         pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct()
-    und = rounds.bucketed(und, "src", "edges")
+    und = rounds.cut(und, "edges")
+    hubs, hub_und, und = _split_hubs(rounds, und, "src", "edges")
     vertices = pairs.select(F.col("src").alias("vertex")).unionByName(
         pairs.select(F.col("dst").alias("vertex"))
     ).distinct()
     labels = rounds.bucketed(vertices.withColumn("label", F.col("vertex")), "vertex", "labels0")
     for _ in range(max_rounds):
-        spread = und.join(labels, und["src"] == labels["vertex"]).select(
-            F.col("dst").alias("vertex"), "label"
+        hub_labels = _hub_rows(labels, "vertex", hubs)
+        spread = (
+            und.join(labels, und["src"] == labels["vertex"])
+            .select(F.col("dst").alias("vertex"), "label")
+            .unionByName(
+                hub_und.join(hub_labels, hub_und["src"] == hub_labels["vertex"]).select(
+                    F.col("dst").alias("vertex"), "label"
+                )
+            )
         )
         best = labels.unionByName(spread).groupBy("vertex").agg(F.min("label").alias("label"))
         hop = best.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
@@ -166,11 +206,10 @@ def pagerank(
     rounds = _Rounds(spark, "pagerank")
     w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
     out = w.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = rounds.bucketed(
-        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")),
-        "src",
-        "edges",
+    norm = rounds.cut(
+        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "edges"
     )
+    hubs, hub_norm, norm = _split_hubs(rounds, norm, "src", "edges")
     vertices = w.select(F.col("src").alias("vertex")).unionByName(
         w.select(F.col("dst").alias("vertex"))
     ).distinct()
@@ -188,8 +227,13 @@ def pagerank(
         mass = ranks.agg(
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("_D")
         )
+        hub_ranks = _hub_rows(ranks, "vertex", hubs)
         contrib = (
             norm.join(ranks, norm["src"] == ranks["vertex"])
+            .select("dst", "p", "score")
+            .unionByName(
+                hub_norm.join(hub_ranks, hub_norm["src"] == hub_ranks["vertex"]).select("dst", "p", "score")
+            )
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
         )

@@ -52,7 +52,7 @@ def test_components_match_union_find(spark):
 
 
 def test_pagerank_matches_power_iteration(spark):
-    edges = random_edges(2, 60, 150)
+    edges = random_edges(2, 60, 150, hub=True)
     df = spark.createDataFrame([(a, b, 1.0) for a, b in edges], "src string, dst string, weight double")
     got = {r.vertex: r.score for r in pagerank(spark, df).collect()}
     names = sorted({x for e in edges for x in e})
