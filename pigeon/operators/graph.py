@@ -102,6 +102,30 @@ def _hub_rows(table: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
     return F.broadcast(table.join(F.broadcast(hubs), table[key] == hubs["_hub"], "left_semi"))
 
 
+def _jump(best: DataFrame, n_vertices: int, parts: int) -> DataFrame:
+    """Move every vertex to its label's label (pointer jumping).
+
+    Near the end most vertices of a large component share one label, so the
+    lookup join would send them all to one task.  Labels held by more
+    vertices than an average partition (at most ``parts`` of them) are
+    looked up in a broadcast of their own rows; the rest join normally.
+    """
+    hop = best.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
+    counts = best.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > F.lit(n_vertices / parts)).select(F.col("label").alias("_hot"))
+    hot = F.broadcast(hot)
+    hot_hop = F.broadcast(hop.join(hot, hop["_v"] == hot["_hot"], "left_semi"))
+    via_hot = best.join(hot, best["label"] == hot["_hot"], "left_semi").join(
+        hot_hop, F.col("label") == hot_hop["_v"], "left"
+    )
+    via_rest = best.join(hot, best["label"] == hot["_hot"], "left_anti").join(
+        hop, F.col("label") == hop["_v"], "left"
+    )
+    return via_hot.unionByName(via_rest).select(
+        "vertex", F.least("label", F.coalesce("_l", "label")).alias("label")
+    )
+
+
 def connected_components(
     spark: SparkSession, edges: DataFrame, max_rounds: int = 100
 ) -> DataFrame:
@@ -123,6 +147,7 @@ def connected_components(
         pairs.select(F.col("dst").alias("vertex"))
     ).distinct()
     labels = rounds.bucketed(vertices.withColumn("label", F.col("vertex")), "vertex", "labels0")
+    n_vertices = labels.count()
     for _ in range(max_rounds):
         hub_labels = _hub_rows(labels, "vertex", hubs)
         spread = (
@@ -135,10 +160,7 @@ def connected_components(
             )
         )
         best = labels.unionByName(spread).groupBy("vertex").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
-        jumped = best.join(hop, best["label"] == hop["_v"], "left").select(
-            "vertex", F.least("label", F.coalesce("_l", "label")).alias("label")
-        )
+        jumped = _jump(best, n_vertices, rounds.parts)
         jumped = rounds.bucketed(jumped, "vertex", "labels1" if _ % 2 == 0 else "labels0")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
