@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeon.config import materialize, release, work_dir
+from pigeon.operators.lookups import small_side
 
 
 class _Rounds:
@@ -187,14 +188,23 @@ def reach_within(
     """
     rounds = _Rounds(spark, "reach")
     e = rounds.cut(edges.select("src", "dst").distinct(), "edges")
+    hubs, hub_e, e = _split_hubs(rounds, e, "src", "edges")
     reached = rounds.cut(
         sources.select("vertex", F.col("vertex").alias("source"), F.lit(0).alias("hops")), "reached"
     )
     frontier = reached
     for h in range(1, max_hops + 1):
+        # Frontier rows of hubs: at most (hubs x sources), checked before
+        # they are broadcast against the hubs' edges.
+        at_hubs = small_side(frontier.join(F.broadcast(hubs), frontier["vertex"] == hubs["_hub"], "left_semi"))
         step = (
             frontier.join(e, frontier["vertex"] == e["src"])
             .select(F.col("dst").alias("vertex"), "source")
+            .unionByName(
+                hub_e.join(at_hubs, hub_e["src"] == at_hubs["vertex"]).select(
+                    F.col("dst").alias("vertex"), "source"
+                )
+            )
             .distinct()
             .join(reached.select("vertex", "source"), ["vertex", "source"], "left_anti")
             .withColumn("hops", F.lit(h))
