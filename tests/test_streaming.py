@@ -155,3 +155,30 @@ def test_landing_ingest_publishes_each_file_once(spark, scratch):
         ("sms-raw", "content,country,recipient,sender,timestamp", '"  hi, there ",NA,80-1,91-11,15'),
         ("sms-raw", "content,country,recipient,sender,timestamp", '"two\nlines",,801,9,300'),
     ]
+
+
+def test_kafka_source_and_sink_check_their_settings(spark):
+    import pytest
+
+    from pigeon.sinks.stream import TopicSink
+    from pigeon.sources.topics import read_kafka_topics
+
+    with pytest.raises(ValueError):
+        read_kafka_topics(spark, "", "sms-raw")
+    with pytest.raises(ValueError):
+        TopicSink("").start(spark.readStream.format("rate").load(), "/unused", {"availableNow": True}, "append", None)
+    try:
+        df = read_kafka_topics(spark, "broker:9092", "sms-raw.*", "earliest", {"maxOffsetsPerTrigger": "1000"})
+    except Exception as err:
+        # Without the Kafka package Spark cannot find the source.
+        assert "kafka" in str(err).lower()
+    else:
+        assert set(df.columns) >= {"key", "value", "topic", "partition", "offset", "timestamp"}
+
+
+def test_topic_pattern_matches_whole_names(spark):
+    from pigeon.sources.topics import topic_matches
+
+    df = spark.createDataFrame([("sms-raw",), ("sms-raw-replay",), ("xsms-raw",)], "topic string")
+    assert [r.topic for r in df.where(topic_matches("sms-raw")).collect()] == ["sms-raw"]
+    assert sorted(r.topic for r in df.where(topic_matches("sms-raw.*")).collect()) == ["sms-raw", "sms-raw-replay"]
