@@ -28,16 +28,29 @@ from pigeon.config import materialize, release, work_dir
 from pigeon.operators.lookups import small_side
 
 
+# Target size of one bucket of a round table.
+ROWS_PER_BUCKET = 1_000_000
+
+
 class _Rounds:
     """Materialises each round's result in the shared checkpoint folder and
     releases the previous round's folder once it is no longer read."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, rows_per_bucket: int = 0):
         self.spark = spark
         self.name = name
+        self.rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
         self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self.parts
         self.live: dict[str, tuple[str, str | None]] = {}
 
+    def size_for(self, rows: int) -> None:
+        """Use as many buckets as shuffle partitions, but no more than the
+        data fills: about ROWS_PER_BUCKET rows each.  Large graphs get one
+        bucket per shuffle partition (co-partitioned joins); small ones are
+        not scattered over hundreds of near-empty files every round."""
+        self.buckets = max(1, min(self.parts, -(-rows // self.rows_per_bucket)))
+
     def _swap(self, slot: str, path: str, table: str | None) -> None:
         old = self.live.get(slot)
         self.live[slot] = (path, table)
@@ -64,7 +77,7 @@ class _Rounds:
         safe = "".join(ch if ch.isalnum() else "_" for ch in f"{self.name}_{slot}")
         table = f"pigeon_{safe}_{uuid.uuid4().hex[:12]}"
         (
-            df.write.bucketBy(self.parts, key)
+            df.write.bucketBy(self.buckets, key)
             .sortBy(key)
             .option("path", path)
             .mode("overwrite")
@@ -82,11 +95,13 @@ def _split_hubs(rounds: _Rounds, edges: DataFrame, key: str, slot: str):
     task, so hub edges are kept apart, spread evenly, and joined against
     the hubs' own rows, which are broadcast: there are at most as many hubs
     as buckets, since their edges cannot add up to more than all edges.
+    Also sizes the round tables' buckets to the edge count.
     """
     total = edges.count()
+    rounds.size_for(total)
     degree = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
     hubs = rounds.cut(
-        degree.where(F.col("_deg") > F.lit(total / rounds.parts)).select(F.col(key).alias("_hub")),
+        degree.where(F.col("_deg") > F.lit(total / rounds.buckets)).select(F.col(key).alias("_hub")),
         f"{slot}-hubs",
     )
     hub_edges = rounds.cut(
@@ -128,7 +143,7 @@ def _jump(best: DataFrame, n_vertices: int, parts: int) -> DataFrame:
 
 
 def connected_components(
-    spark: SparkSession, edges: DataFrame, max_rounds: int = 100
+    spark: SparkSession, edges: DataFrame, max_rounds: int = 100, rows_per_bucket: int = 0
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -137,7 +152,7 @@ def connected_components(
     each vertex jump to its label's label, which halves long chains; the
     loop stops when no label changes.  Returns (vertex, component).
     """
-    rounds = _Rounds(spark, "components")
+    rounds = _Rounds(spark, "components", rows_per_bucket)
     pairs = rounds.cut(edges.select("src", "dst").distinct(), "pairs")
     und = pairs.unionByName(
         pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -176,7 +191,7 @@ def connected_components(
 
 
 def reach_within(
-    spark: SparkSession, edges: DataFrame, sources: DataFrame, max_hops: int
+    spark: SparkSession, edges: DataFrame, sources: DataFrame, max_hops: int, rows_per_bucket: int = 0
 ) -> DataFrame:
     """Shortest directed hop count from a set of sources, up to ``max_hops``.
 
@@ -186,7 +201,7 @@ def reach_within(
     sources_at_min): the fewest hops from any source, and how many distinct
     sources reach the vertex in that many hops.
     """
-    rounds = _Rounds(spark, "reach")
+    rounds = _Rounds(spark, "reach", rows_per_bucket)
     e = rounds.cut(edges.select("src", "dst").distinct(), "edges")
     hubs, hub_e, e = _split_hubs(rounds, e, "src", "edges")
     reached = rounds.cut(
@@ -226,6 +241,7 @@ def pagerank(
     tol: float = 1e-12,
     max_rounds: int = 200,
     check_every: int = 5,
+    rows_per_bucket: int = 0,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; scores sum to 1.
 
@@ -235,7 +251,7 @@ def pagerank(
     Every ``check_every`` rounds the result is checkpointed and the largest
     change measured; the loop ends below ``tol``.  Returns (vertex, score).
     """
-    rounds = _Rounds(spark, "pagerank")
+    rounds = _Rounds(spark, "pagerank", rows_per_bucket)
     w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
     out = w.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = rounds.cut(

@@ -27,8 +27,11 @@ def random_edges(seed, n_vertices, n_edges, hub=None):
 
 def test_components_match_union_find(spark):
     edges = random_edges(1, 300, 200, hub=True)
+    # A help-desk-like number in contact with half of all numbers.
+    edges += [("80000", f"8{v:04d}") for v in range(100, 250)]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.vertex: r.component for r in connected_components(spark, df).collect()}
+    # Small buckets, so the test also runs the hub path of the rounds.
+    got = {r.vertex: r.component for r in connected_components(spark, df, rows_per_bucket=20).collect()}
     parent = {}
 
     def find(x):
@@ -54,7 +57,7 @@ def test_components_match_union_find(spark):
 def test_pagerank_matches_power_iteration(spark):
     edges = random_edges(2, 60, 150, hub=True)
     df = spark.createDataFrame([(a, b, 1.0) for a, b in edges], "src string, dst string, weight double")
-    got = {r.vertex: r.score for r in pagerank(spark, df).collect()}
+    got = {r.vertex: r.score for r in pagerank(spark, df, rows_per_bucket=20).collect()}
     names = sorted({x for e in edges for x in e})
     idx = {v: i for i, v in enumerate(names)}
     n = len(names)
@@ -81,7 +84,7 @@ def test_reach_matches_breadth_first_search(spark):
     sources = ["80000", "80007", "chain1"]
     e = spark.createDataFrame(edges, "src string, dst string")
     s = spark.createDataFrame([(v,) for v in sources], "vertex string")
-    got = {r.vertex: (r.hops, r.sources_at_min) for r in reach_within(spark, e, s, 3).collect()}
+    got = {r.vertex: (r.hops, r.sources_at_min) for r in reach_within(spark, e, s, 3, rows_per_bucket=20).collect()}
     adj = defaultdict(set)
     for a, b in edges:
         adj[a].add(b)
