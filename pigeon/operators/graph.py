@@ -248,8 +248,9 @@ def pagerank(
     ``edges`` has src, dst and weight (self-loops allowed).  Solves
     r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / out(u) + D / N), where D
     is the rank held by vertices without out-edges, by power iteration.
-    Every ``check_every`` rounds the result is checkpointed and the largest
-    change measured; the loop ends below ``tol``.  Returns (vertex, score).
+    Every round is written as a table bucketed by vertex; every
+    ``check_every`` rounds the largest change since the previous round is
+    measured and the loop ends below ``tol``.  Returns (vertex, score).
     """
     rounds = _Rounds(spark, "pagerank", rows_per_bucket)
     w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
@@ -298,7 +299,7 @@ def pagerank(
             )
         )
         # Each round reads the last round's ranks twice (dangling mass and
-        # contributions), so every round is checkpointed to keep plans flat.
+        # contributions), so every round is written out to keep plans flat.
         previous, ranks = ranks, rounds.bucketed(new, "vertex", f"ranks{i % 2}")
         if i % check_every == 0 or i == max_rounds:
             delta = (

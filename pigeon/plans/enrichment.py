@@ -19,7 +19,7 @@ def batch_sms_enrichment(
     """Normalise and enrich every landed row into the flat message table.
 
     Repeated rows stay; bad rows are set aside (``on_bad="fail"`` makes them
-    fail the query instead).  See ``pigeon.jobs.batch`` for the CSV job.
+    fail the query instead).  ``run_batch_job`` below is the CSV-in, CSV-out job.
     """
     t = tables(spark, folder)
     return enrich_messages(
