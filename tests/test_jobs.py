@@ -202,3 +202,29 @@ def test_quarantine_and_backfill_are_stored_apart(spark, small_dir, scratch):
     fixed = topics.enriched_country_backfill(spark, small_dir)
     assert back.count() == fixed.count()
     assert back.where("_m.country_name = ''").count() == 0
+
+
+def test_lookups_broadcast_only_within_their_bound(spark):
+    from pigeon.operators.lookups import add_spam_flag
+
+    msgs = spark.createDataFrame([("1", "a"), ("2", "b")], "sender_norm string, x string")
+    spam = spark.createDataFrame([("1",), ("3",)], "spamPhoneNo string")
+    small = add_spam_flag(msgs, spam)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = add_spam_flag(msgs, spam, max_rows=1)
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert sorted((r.sender_norm, r.is_spam) for r in big.collect()) == [("1", True), ("2", False)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_small_scans_are_spread_over_the_cores(spark, small_dir):
+    from pigeon.sources.tables import Tables, spread
+
+    df = Tables(spark, small_dir).sms_raw
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    wide = spark.range(100).repartition(64)
+    assert spread(wide, 4) is wide
