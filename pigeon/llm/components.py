@@ -48,13 +48,12 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0)).alias("h"),
     )
-    edges = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
-    before, path = None, None
+    edges, path = materialize(spark, edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "components")
+    before = None
     while True:
         contracted = _small_star(_large_star(edges).distinct()).distinct()
         edges, new_path = materialize(spark, contracted, "components")
-        if path:
-            release(spark, path)
+        release(spark, path)
         path = new_path
         after = tuple(edges.agg(state.alias("s")).first()["s"])
         if after == before or not after[0]:

@@ -252,10 +252,9 @@ def one_per_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     groups, _ = materialize(spark, groups.groupBy("id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")), "groups")
     dropped = small_side(groups.where("first < id").select("id"))
     repeated = small_side(groups.where("first = id and rows > 1").select("id"))
-    kept = docs.join(dropped, F.col("doc_id") == F.col("id"), "left_anti")
-    return kept.join(repeated, F.col("doc_id") == F.col("id"), "left_anti").unionByName(
-        kept.join(repeated, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    )
+    kept = docs.join(dropped, docs["doc_id"] == dropped["id"], "left_anti")
+    again = kept["doc_id"] == repeated["id"]
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     place = np.arange(last - first) - np.repeat(starts - first, widths)
     values = _BYTE[data[first:last]] * _PLACE[place & 0xFFF]
     if widths.max() > 1 << 12:
-        values *= _PLACE[(place >> 12) & 0xFFF]
+        far = place >= 1 << 12
+        values[far] *= _PLACE[(place[far] >> 12) & 0xFFF]
     lengths = ends - starts
     if (lengths != widths).any():
         values[place >= np.repeat(lengths, widths)] = 0
