@@ -8,7 +8,6 @@ intermediate tables.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,12 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """Return a new, unused folder under the shared checkpoint folder."""
+    """Name a new, unused folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    path = f"{root}/pigeon-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/pigeon-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(spark: SparkSession, df, name: str):

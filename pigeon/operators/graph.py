@@ -77,7 +77,9 @@ class _Rounds:
         safe = "".join(ch if ch.isalnum() else "_" for ch in f"{self.name}_{slot}")
         table = f"pigeon_{safe}_{uuid.uuid4().hex[:12]}"
         (
-            df.write.bucketBy(self.buckets, key)
+            # Dealt by the buckets' own hash first, so each bucket is one file.
+            df.repartition(self.buckets, key)
+            .write.bucketBy(self.buckets, key)
             .sortBy(key)
             .option("path", path)
             .mode("overwrite")
@@ -150,7 +152,8 @@ def connected_components(
     ``edges`` has columns src, dst.  Direction and repetition do not matter.
     Each round propagates the smallest label across every edge, then lets
     each vertex jump to its label's label, which halves long chains; the
-    loop stops when no label changes.  Returns (vertex, component).
+    loop stops when no label changes.  Labels are never returned half spread:
+    more than ``max_rounds`` rounds raise an error.  Returns (vertex, component).
     """
     rounds = _Rounds(spark, "components", rows_per_bucket)
     pairs = rounds.cut(edges.select("src", "dst").distinct(), "pairs")
@@ -187,6 +190,8 @@ def connected_components(
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds; raise max_rounds")
     return labels.select("vertex", F.col("label").alias("component"))
 
 
@@ -196,8 +201,9 @@ def reach_within(
     """Shortest directed hop count from a set of sources, up to ``max_hops``.
 
     ``edges`` has src, dst; ``sources`` has one column ``vertex``.  The
-    frontier holds (vertex, source) pairs, so the work is bounded by the
-    number of sources times the vertices reached.  Returns (vertex, hops,
+    frontier holds the (vertex, source) pairs of vertices reached for the
+    first time: a source that comes later can't be one at the fewest hops,
+    neither here nor further on.  Returns (vertex, hops,
     sources_at_min): the fewest hops from any source, and how many distinct
     sources reach the vertex in that many hops.
     """
@@ -221,17 +227,12 @@ def reach_within(
                 )
             )
             .distinct()
-            .join(reached.select("vertex", "source"), ["vertex", "source"], "left_anti")
+            .join(reached.select("vertex"), "vertex", "left_anti")
             .withColumn("hops", F.lit(h))
         )
         frontier = rounds.cut(step, "frontier")
         reached = rounds.cut(reached.unionByName(frontier), "reached")
-    best = reached.groupBy("vertex").agg(F.min("hops").alias("hops"))
-    return (
-        reached.join(best, ["vertex", "hops"])
-        .groupBy("vertex", "hops")
-        .agg(F.count_distinct("source").alias("sources_at_min"))
-    )
+    return reached.groupBy("vertex", "hops").agg(F.count_distinct("source").alias("sources_at_min"))
 
 
 def pagerank(
@@ -242,6 +243,7 @@ def pagerank(
     max_rounds: int = 200,
     check_every: int = 5,
     rows_per_bucket: int = 0,
+    alone: DataFrame | None = None,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; scores sum to 1.
 
@@ -250,7 +252,9 @@ def pagerank(
     is the rank held by vertices without out-edges, by power iteration.
     Every round is written as a table bucketed by vertex; every
     ``check_every`` rounds the largest change since the previous round is
-    measured and the loop ends below ``tol``.  Returns (vertex, score).
+    measured and the loop ends below ``tol``; ranks that still move after
+    ``max_rounds`` rounds raise an error.  ``alone`` may name further vertices
+    (one column), which have no edges.  Returns (vertex, score).
     """
     rounds = _Rounds(spark, "pagerank", rows_per_bucket)
     w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
@@ -259,9 +263,8 @@ def pagerank(
         w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "edges"
     )
     hubs, hub_norm, norm = _split_hubs(rounds, norm, "src", "edges")
-    vertices = w.select(F.col("src").alias("vertex")).unionByName(
-        w.select(F.col("dst").alias("vertex"))
-    ).distinct()
+    vertices = w.select(F.col("src").alias("vertex")).unionByName(w.select(F.col("dst").alias("vertex")))
+    vertices = (vertices.union(alone) if alone is not None else vertices).distinct()
     senders = out.select(F.col("src").alias("vertex"), F.lit(False).alias("dangling"))
     vertices = rounds.bucketed(
         vertices.join(senders, "vertex", "left").select(
@@ -271,7 +274,7 @@ def pagerank(
         "vertices",
     )
     n = vertices.count()
-    ranks = rounds.bucketed(vertices.withColumn("score", F.lit(1.0 / n)), "vertex", "ranks0")
+    ranks = rounds.bucketed(vertices.withColumn("score", F.lit(1.0 / max(1, n))), "vertex", "ranks0")
     for i in range(1, max_rounds + 1):
         mass = ranks.agg(
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("_D")
@@ -293,8 +296,8 @@ def pagerank(
                 "vertex",
                 "dangling",
                 (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_D") / F.lit(float(n)))
+                    F.lit((1.0 - damping) / max(1, n))
+                    + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_D") / F.lit(float(max(1, n))))
                 ).alias("score"),
             )
         )
@@ -307,6 +310,8 @@ def pagerank(
                 .agg(F.max(F.abs(F.col("score") - F.col("_old"))))
                 .first()[0]
             )
-            if delta is not None and delta < tol:
+            if delta is None or delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds; raise max_rounds or tol")
     return ranks.select("vertex", "score")

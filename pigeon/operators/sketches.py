@@ -77,7 +77,7 @@ def _misra_gries(keys: list[str], k: int):
 
 
 def heavy_hitters(
-    occurrences: DataFrame, keys: list[str], item: str, k: int = 1000, top: int = 20
+    occurrences: DataFrame, keys: list[str], item: str, k: int = 999, top: int = 20
 ) -> DataFrame:
     """Up to ``top`` most frequent items per key value, with estimated counts.
 
@@ -96,11 +96,12 @@ def heavy_hitters(
     )
     merged = per_task.groupBy(*keys, "item").agg(F.sum("count").alias("count"))
     by_key = Window.partitionBy(*keys).orderBy(F.col("count").desc(), F.col("item"))
-    ranked = merged.withColumn("_rank", F.row_number().over(by_key))
-    cut = ranked.where(F.col("_rank") == k + 1).select(*keys, F.col("count").alias("_cut"))
+    # Up to 1000 ranks Spark keeps only the best rows of each task before the shuffle.
+    ranked = merged.withColumn("_rank", F.row_number().over(by_key)).where(F.col("_rank") <= k + 1)
+    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("count"))).over(Window.partitionBy(*keys))
     return (
-        ranked.where(F.col("_rank") <= top)
-        .join(F.broadcast(cut), keys, "left")
+        ranked.withColumn("_cut", cut)
+        .where(F.col("_rank") <= top)
         .select(
             *keys,
             F.col("item"),

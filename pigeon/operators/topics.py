@@ -73,7 +73,8 @@ def raw_dead_letters(records: DataFrame) -> DataFrame:
 def decode_enriched_records(records: DataFrame) -> DataFrame:
     """Decode enriched messages; every record stays, with ``bad_reason``.
 
-    bad_reason: 'null_value', 'undecodable', 'no_sms_timestamp' or NULL.
+    bad_reason: 'null_value', 'undecodable', 'no_sms_timestamp',
+    'bad_sms_timestamp' (beyond any year a timestamp can show) or NULL.
     Unknown fields are ignored; absent fields take proto3 defaults.
     """
     dec = records.withColumn("_m", codec.decode_sms("value"))
@@ -81,6 +82,7 @@ def decode_enriched_records(records: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("_m.decoded"), F.lit("undecodable"))
         .when(F.col("_m.sms_seconds").isNull(), F.lit("no_sms_timestamp"))
+        .when(~codec.in_time_range(F.col("_m.sms_seconds")), F.lit("bad_sms_timestamp"))
     )
     return dec.select(
         *records.columns,

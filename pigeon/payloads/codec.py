@@ -73,9 +73,15 @@ def encode_sms(prefix: str = "") -> Column:
     return _encode_sms(F.struct(*cols))
 
 
+def in_time_range(seconds: Column) -> Column:
+    """Whether epoch seconds fall in the years 1 to 9999, which timestamps can show."""
+    return seconds.between(-62_135_596_800, 253_402_300_799)
+
+
 def _stamp(seconds: Column, nanos: Column) -> Column:
-    micros = seconds * F.lit(1_000_000) + F.floor(F.coalesce(nanos, F.lit(0)) / F.lit(1000))
-    return F.timestamp_micros(micros)
+    """The timestamp of protobuf seconds and nanoseconds; NULL if out of range."""
+    micros = F.try_multiply(F.when(in_time_range(seconds), seconds), F.lit(1_000_000))
+    return F.timestamp_micros(micros + F.floor(F.coalesce(nanos, F.lit(0)) / F.lit(1000)))
 
 
 def sms_columns(decoded: str = "_m") -> list[Column]:

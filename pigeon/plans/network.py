@@ -18,16 +18,13 @@ def _message_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers grouped by who texted whom, labelled by the smallest number."""
-    m = _message_edges(spark, folder)
-    named_s = F.length("src") > 0
-    named_d = F.length("dst") > 0
-    edges = m.where(named_s & named_d)
-    # Numbers that only ever talk to an empty number are still vertices.
-    alone = m.where(named_s).select(F.col("src").alias("v")).unionByName(
-        m.where(named_d).select(F.col("dst").alias("v"))
-    ).distinct()
-    loops = alone.select(F.col("v").alias("src"), F.col("v").alias("dst"))
-    comp = connected_components(spark, edges.unionByName(loops))
+    # A number whose partner has no digits is still a vertex: it gets a loop.
+    src = F.when(F.length("src") > 0, F.col("src"))
+    dst = F.when(F.length("dst") > 0, F.col("dst"))
+    edges = _message_edges(spark, folder).select(
+        F.coalesce(src, dst).alias("src"), F.coalesce(dst, src).alias("dst")
+    ).where(F.col("src").isNotNull())
+    comp = connected_components(spark, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
         F.col("vertex").alias("number_norm"), "component", "component_size"
@@ -53,5 +50,8 @@ def spam_reach(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame
 def phone_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of phone numbers in the message graph."""
     m = _message_edges(spark, folder)
-    edges = m.where((F.length("src") > 0) & (F.length("dst") > 0)).withColumn("weight", F.lit(1.0))
-    return pagerank(spark, edges).select(F.col("vertex").alias("number_norm"), "score")
+    named_src, named_dst = F.length("src") > 0, F.length("dst") > 0
+    edges = m.where(named_src & named_dst).withColumn("weight", F.lit(1.0))
+    # Numbers whose partners have no digits are vertices without edges.
+    alone = m.where(named_src != named_dst).select(F.when(named_src, F.col("src")).otherwise(F.col("dst")).alias("vertex"))
+    return pagerank(spark, edges, alone=alone).select(F.col("vertex").alias("number_norm"), "score")

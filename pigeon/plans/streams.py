@@ -88,8 +88,14 @@ def streaming_word_count(spark: SparkSession, folder: str, pattern: str = jobs.E
 def streaming_word_count_final(
     spark: SparkSession, folder: str, pattern: str = jobs.ENRICHED_TOPIC, watermark: str = "10 minutes"
 ) -> DataFrame:
-    """Watermarked word counts: one final row per key once its bucket closes."""
+    """Watermarked word counts: one final row per key once its bucket closes.
+
+    Messages dated ahead of their publish time are counted in a folder of their own.
+    """
     run = work_dir(spark, "word-count-final")
+    _wait(jobs.start_ahead_word_count(
+        _enriched_stream(spark, folder, pattern), f"{run}/ahead", f"{run}/ahead-checkpoint", None
+    ))
     _wait(jobs.start_final_word_count(
         _enriched_stream(spark, folder, pattern), f"{run}/out", f"{run}/checkpoint", watermark, None
     ))

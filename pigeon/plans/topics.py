@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeon.payloads import codec
 from pigeon.functions.phone import digits
 from pigeon.functions.sendtime import hour_start, parse_send_time
 from pigeon.operators.lookups import add_spam_flag, country_lookup, small_side
@@ -41,10 +42,9 @@ def raw_envelope_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_topic_header_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV headers producers put in raw envelopes, and how often."""
-    parsed = parse_raw_records(_raw(spark, folder)).where(
-        F.col("error").isNull() | (F.col("error") != "undecodable")
-    )
-    per = parsed.groupBy(F.coalesce("header", F.lit("")).alias("header")).agg(
+    # Only the envelope is unpacked; the CSV text in it needs no parsing here.
+    unpacked = _raw(spark, folder).select(codec.decode_envelope("value").alias("_e")).where("_e.decoded")
+    per = unpacked.groupBy(F.coalesce("_e.schema", F.lit("")).alias("header")).agg(
         F.count(F.lit(1)).alias("records")
     )
     names = header_names(F.col("header"))
@@ -171,12 +171,10 @@ def publish_delay(spark: SparkSession, folder: str, pattern: str = RAW_TOPIC) ->
 def store_country_backfill(spark: SparkSession, folder: str, path: str, topic: str = ENRICHED_TOPIC) -> None:
     """Store the repaired messages apart from the originals, re-encoded.
 
-    Each repaired record is written as (topic, partition, offset, value):
-    the original message with the lookup's name and coordinates filled in,
+    Each repaired record is written as (topic, partition, offset, target_topic,
+    value): where it came from, the topic to publish it to, and the original message with the lookup's name and coordinates filled in,
     ready to republish; the original records are left untouched.
     """
-    from pigeon.payloads import codec
-
     fixes = enriched_country_backfill(spark, folder).select(
         "topic", "partition", "offset",
         F.col("country_name").alias("_name"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
@@ -186,5 +184,25 @@ def store_country_backfill(spark: SparkSession, folder: str, path: str, topic: s
         {"country_name": F.col("_name"), "latitude": F.col("_lat"), "longitude": F.col("_lon")}
     )
     repaired.select(
-        F.lit(topic).alias("topic"), "partition", "offset", codec.encode_sms().alias("value")
+        "topic", "partition", "offset", F.lit(topic).alias("target_topic"), codec.encode_sms().alias("value")
     ).write.mode("overwrite").parquet(path)
+
+
+def republished_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic values published more than once, with the first and the last copy.
+
+    Values are equal only byte for byte and within one topic; records without a
+    value are left out.  Copies are ordered by publish time, partition and offset.
+    """
+    rows = _raw(spark, folder).withColumn("source", F.lit("raw_topic")).unionByName(
+        _enriched(spark, folder).withColumn("source", F.lit("enriched_topic"))
+    )
+    at = F.struct("timestamp", "partition", "offset")
+    copies = (
+        rows.where(F.col("value").isNotNull())
+        .groupBy("source", "topic", "value")
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    places = [F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("partition", "offset", "timestamp")]
+    return copies.select("source", "topic", *places, "copies")

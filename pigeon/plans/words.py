@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pigeon.functions.sendtime import hour_start
-from pigeon.functions.text import words
+from pigeon.functions.sendtime import bucket_start, hour_start
+from pigeon.functions.text import has_word, words
 from pigeon.operators.lookups import add_spam_flag
 from pigeon.operators.wordcount import count_words
 from pigeon.plans._shared import tables, valid_rows, with_one_row
@@ -125,7 +125,8 @@ def word_burst_detection(
         F.sum("frequency").alias("frequency"),
         F.sum(F.when(F.col("spam"), F.col("frequency")).otherwise(0)).alias("_spam"),
     )
-    buckets = counts.agg(F.count_distinct("sms_timestamp").alias("_B"))
+    with_words = valid_rows(spark, folder).where(has_word("content"))
+    buckets = with_words.agg(F.count_distinct(bucket_start("sms_timestamp")).alias("_B"))
     by_word = Window.partitionBy("word")
     df = with_one_row(per_bucket, buckets).withColumn(
         "_mean", F.sum("frequency").over(by_word) / F.col("_B")

@@ -12,6 +12,7 @@ from pigeon.schemas import COUNTRIES_DDL, RAW_FIELDS, SPAM_NUMBERS_DDL
 LANDED_CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -25,7 +26,8 @@ def read_landed_csv(
 ) -> DataFrame:
     """Read a folder of landed message CSV files, every column as text.
 
-    Columns are taken by header name, so files may order them freely.  An
+    All files must have the same header, in any order of the columns; a file
+    with a different one fails the read rather than mix up its columns.  An
     empty unquoted field reads as NULL.  With ``with_file_name`` the source
     file's name is kept in ``source_file``.
     """
