@@ -25,6 +25,9 @@ from pigeon.llm.words import Words, slices
 
 END_OF_DOCUMENT = 1
 MAX_KNOWN_WORDS = 1_500_000
+WORDS_AT_ONCE = 8192
+# Bytes of text tokenised at a time.
+TEXT_AT_ONCE = 2 << 20
 
 PIECES = "id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -50,8 +53,12 @@ class WordTokens:
 
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
         data, starts, ends = words.data, words.starts[at].tolist(), words.ends[at].tolist()
-        texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)]
-        new = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        new: list[list[int]] = []
+        # The tokenizer's results are large, so only some words are in hand at a time.
+        for at in range(0, len(starts), WORDS_AT_ONCE):
+            spans = zip(starts[at : at + WORDS_AT_ONCE], ends[at : at + WORDS_AT_ONCE])
+            texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans]
+            new += [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ends = np.cumsum([len(x) for x in new]) + self.bounds[-1]
         places = np.arange(len(new)) + len(self.bounds) - 1
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
@@ -151,7 +158,7 @@ def _packed(tokenizer_json, window: int):
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, TEXT_AT_ONCE):
                 ids, bounds = encoder.encode(batch.column(1))
                 bounds = bounds.tolist()
                 full = []
