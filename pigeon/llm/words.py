@@ -93,7 +93,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> Iterato
         at = to
 
 
-def slices(batch: pa.RecordBatch, text: int, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: int, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each."""
     sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(text)), pa.int64()), 0).to_numpy(zero_copy_only=False)
     ends = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, append=-1)) + 1
