@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pigeon.config import materialize
 from pigeon.llm.components import components
-from pigeon.llm.words import shingle_sets
+from pigeon.llm.words import shingle_sets, slices
 from pigeon.operators.lookups import small_side
 
 SKETCH = 32
@@ -45,7 +46,7 @@ def _digest(hashes: np.ndarray) -> bytes:
 
 def _sketches(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(slices(whole, 1) for whole in batches):
             sets = list(shingle_sets(batch.column(1), size))
             yield pa.record_batch(
                 {
@@ -63,7 +64,7 @@ def _tiled_sets(size: int):
     """Emit each wanted document's set once per tile that it belongs to."""
 
     def run(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(slices(whole, 1) for whole in batches):
             rows = []
             ids, digests, tiles = (batch.column(i).to_pylist() for i in (0, 2, 3))
             for i, digest, places, hashes in zip(ids, digests, tiles, shingle_sets(batch.column(1), size)):
@@ -138,7 +139,7 @@ def _settled(percent: int):
 
     def run(batches):
         tile, ids, sets = None, [], []
-        for batch in batches:
+        for batch in chain.from_iterable(slices(whole, 2) for whole in batches):
             for place, i, hashes in zip(*(c.to_pylist() for c in batch.columns)):
                 if place != tile:
                     if len(ids) > 1:
