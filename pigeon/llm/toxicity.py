@@ -116,12 +116,14 @@ def _features_of(batches):
             yield pa.record_batch({"features": pa.array(rows, pa.binary()), "label": batch.column(1)})
 
 
-def telling_features(features: np.ndarray, rows: np.ndarray, labels: np.ndarray, min_documents: int = 4) -> np.ndarray:
+def telling_features(sets: list[np.ndarray], labels: np.ndarray, min_documents: int = 4) -> np.ndarray:
     """Features worth a weight: those in enough rows whose share of positive rows
     is four standard deviations off the average, and those in a twentieth of all
     rows, which may matter only next to others."""
-    seen = np.bincount(features, minlength=1 << FEATURE_BITS)
-    positive = np.bincount(features, labels[rows], 1 << FEATURE_BITS)
+    seen, positive = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+    for features, label in zip(sets, labels):
+        seen[features] += 1
+        positive[features] += label
     share = labels.mean()
     spread = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
     telling = (seen >= min_documents) & (np.abs(positive - seen * share) >= 4 * spread)
@@ -140,14 +142,15 @@ def train(labelled: DataFrame) -> FactorizationMachine:
     machine.factors[:] = 0
     if not len(rows):
         return machine
+    # Views of the collected rows: only features that tell something are copied.
     sets = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["features"]]
-    features, bounds = np.concatenate(sets).astype(np.int64), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     labels = rows["label"].to_numpy()
-    common = telling_features(features, np.repeat(np.arange(len(labels)), np.diff(bounds)), labels)
-    keep = np.isin(features, common)
-    small = FactorizationMachine(len(common)).fit(
-        np.searchsorted(common, features[keep]), np.concatenate([[0], np.cumsum(keep)])[bounds], labels
-    )
+    common = telling_features(sets, labels)
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
+    place[common] = np.arange(len(common))
+    kept = [found[found >= 0] for found in (place[features] for features in sets)]
+    bounds = np.concatenate([[0], np.cumsum([len(features) for features in kept])])
+    small = FactorizationMachine(len(common)).fit(np.concatenate(kept), bounds, labels)
     machine.bias, machine.weights[common], machine.factors[common] = small.bias, small.weights, small.factors
     return machine
 
