@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeon.config import materialize, work_dir
 from pigeon.functions.text import code_points, has_word
 from pigeon.operators.records import RECORD_ID, first_deliveries, normalise
 from pigeon.operators.ordering import running_max_before
@@ -123,3 +124,45 @@ def load_with_quarantine(
 
     batch_sms_enrichment(spark, folder, on_bad="drop").write.mode("overwrite").parquet(messages_path)
     bad_row_quarantine(spark, folder).write.mode("overwrite").parquet(quarantine_path)
+
+
+def producer_delivery_audit(spark: SparkSession, folder: str, requests_path: str | None = None) -> DataFrame:
+    """Landed files against what producers say they sent, per producer.
+
+    Traces lost, short and bad deliveries to their source.  Files without a
+    manifest row belong to the producer NULL.  A surplus in one file never
+    offsets what another lacks.  The missing and short files are stored under
+    ``requests_path`` (or a new folder in the shared checkpoint folder), to ask
+    for them again.
+    """
+    t = tables(spark, folder)
+    landed = (
+        normalise(first_deliveries(t.sms_raw))
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("landed"), F.count_if(F.col("bad_reason").isNotNull()).alias("bad"))
+    )
+    # One row per file, also where the manifest repeats a name.
+    listed = t.file_manifest.groupBy(F.col("source_file").alias("listed_file")).agg(
+        F.min("producer").alias("producer"), F.max("records").alias("stated"), F.lit(True).alias("listed")
+    )
+    missing = F.greatest(F.col("stated") - F.coalesce("landed", F.lit(0)), F.lit(0))
+    files, _ = materialize(
+        spark,
+        listed.join(landed, F.col("listed_file").eqNullSafe(F.col("source_file")), "full").select(
+            F.coalesce("listed_file", "source_file").alias("source_file"),
+            "producer", "listed", "stated", "landed", "bad",
+            F.coalesce(missing, F.lit(0)).alias("missing"),
+        ),
+        "file-deliveries",
+    )
+    files.where(F.col("listed") & (F.col("landed").isNull() | (F.col("missing") > 0))).select(
+        "producer", "source_file", "stated", F.coalesce("landed", F.lit(0)).alias("landed")
+    ).write.parquet(requests_path or work_dir(spark, "files-to-request"))
+    return files.groupBy("producer").agg(
+        F.count("listed").alias("files_listed"),
+        F.count_if(F.col("listed") & F.col("landed").isNull()).alias("files_missing"),
+        F.count_if(F.col("listed").isNull()).alias("files_unlisted"),
+        F.coalesce(F.sum("landed"), F.lit(0)).alias("records_landed"),
+        F.sum(F.when(F.col("listed"), F.col("missing")).otherwise(0)).alias("records_missing"),
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_records"),
+    )

@@ -52,3 +52,19 @@ s AS (
 SELECT source_file, landed_at, record_no, to_timestamp(secs) AS sms_timestamp, to_timestamp(seen) AS max_seen,
        seen - secs AS behind_seconds
 FROM s WHERE seen - secs > 600"""
+
+PRODUCER_DELIVERY_AUDIT = f"""WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, record_no ORDER BY landed_at) AS rn FROM sms_raw
+),
+l AS (
+  SELECT source_file, count(*) AS landed,
+         count(*) FILTER (WHERE (sender IS NOT NULL AND recipient IS NOT NULL AND {VALID_TS}) IS NOT TRUE) AS bad
+  FROM r WHERE rn = 1 GROUP BY source_file
+),
+m AS (SELECT source_file, min(producer) AS producer, max(records) AS stated, true AS listed
+      FROM file_manifest GROUP BY source_file)
+SELECT producer, count(listed) AS files_listed, count(*) FILTER (WHERE listed AND landed IS NULL) AS files_missing,
+       count(*) FILTER (WHERE listed IS NULL) AS files_unlisted, coalesce(sum(landed), 0)::BIGINT AS records_landed,
+       coalesce(sum(greatest(stated - coalesce(landed, 0), 0)) FILTER (WHERE stated IS NOT NULL), 0)::BIGINT AS records_missing,
+       coalesce(sum(bad), 0)::BIGINT AS bad_records
+FROM m FULL JOIN l ON m.source_file IS NOT DISTINCT FROM l.source_file GROUP BY producer"""

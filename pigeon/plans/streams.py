@@ -146,19 +146,22 @@ def streaming_sender_sessions(
     """Each sender's activity sessions: messages separated by ``gap`` seconds of silence.
 
     The stream appends decoded messages to a table; sessions are cut over
-    the table with the binned, skew-safe sessionizer.
+    the table with the binned, skew-safe sessionizer.  It sees one row per
+    sender and send time, so a bulk sender's rows are merged before they meet.
     """
     run = work_dir(spark, "sender-sessions")
     msgs = jobs.good_messages(_enriched_stream(spark, folder, pattern)).select(
         digits("sender").alias("sender_norm"), "sms_timestamp", "is_spam"
     ).where(F.length("sender_norm") > 0)
     _wait(start_query(msgs, FolderSink(f"{run}/messages"), f"{run}/checkpoint", None))
-    events = spark.read.parquet(f"{run}/messages")
+    events = spark.read.parquet(f"{run}/messages").groupBy("sender_norm", "sms_timestamp").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("is_spam").alias("spam_messages")
+    )
     s = sessionize(events, "sender_norm", "sms_timestamp", gap)
     return s.groupBy("sender_norm", "session_start").agg(
         F.max("sms_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("is_spam").alias("spam_messages"),
+        F.sum("messages").alias("messages"),
+        F.sum("spam_messages").alias("spam_messages"),
     ).select(
         "sender_norm",
         "session_start",

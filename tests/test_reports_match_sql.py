@@ -56,6 +56,7 @@ CASES = [
     (landed.duplicate_deliveries, landed_sql.DUPLICATE_DELIVERIES),
     (landed.message_dedup, landed_sql.MESSAGE_DEDUP),
     (landed.late_arrivals, landed_sql.LATE_ARRIVALS),
+    (landed.producer_delivery_audit, landed_sql.PRODUCER_DELIVERY_AUDIT),
     (lookups.spam_list_load, lookups_sql.SPAM_LIST_LOAD),
     (lookups.country_lookup_load, lookups_sql.COUNTRY_LOOKUP_LOAD),
     (staff.salary_threshold_filter, lookups_sql.SALARY_THRESHOLD_FILTER),
