@@ -16,8 +16,12 @@ def _message_edges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def contact_graph_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Phone numbers grouped by who texted whom, labelled by the smallest number."""
+def contact_graph_components(spark: SparkSession, folder: str, large: int = 100_000) -> DataFrame:
+    """Phone numbers grouped by who texted whom, labelled by the smallest number.
+
+    Sizes of components over ``large`` numbers are few and go to every task, so
+    that the numbers of a giant component need not meet in one.
+    """
     # A number whose partner has no digits is still a vertex: it gets a loop.
     src = F.when(F.length("src") > 0, F.col("src"))
     dst = F.when(F.length("dst") > 0, F.col("dst"))
@@ -26,7 +30,9 @@ def contact_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("src").isNotNull())
     comp = connected_components(spark, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(
+    giants = small_side(sizes.where(F.col("component_size") > large))
+    others = comp.join(giants, "component", "left_anti").join(sizes.where(F.col("component_size") <= large), "component")
+    return comp.join(giants, "component").unionByName(others).select(
         F.col("vertex").alias("number_norm"), "component", "component_size"
     )
 
