@@ -6,6 +6,9 @@ ratings become capacities to two terminals, content and boilerplate.  Neighbouri
 blocks, and blocks of the same container, are tied by smoothness edges.  The
 minimum cut then labels all blocks at once: a short paragraph inside an article
 stays, and a wordy advert between paragraphs still goes.
+
+An element marked as boilerplate passes its mark on to all it holds, unless it turns
+out to wrap the page's content, as a form around the whole page does.
 """
 
 from __future__ import annotations
@@ -43,8 +46,13 @@ BOILERPLATE_NAMES = re.compile(
     r"respond|widget|pagination|pager|copyright|legal|disclaimer|complementary|contentinfo|navigation|search)(?:$|[\s_-])",
     re.I,
 )
+# Names such as has-sidebar or no-menu tell what else is on the page, not what the element holds.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I)
 
+# What marked an element: forms and names can also stand around a page's content.
+BY_TAG, BY_FORM, BY_NAME = range(3)
+
 # Weights of the classifier, in hundredths: positive speaks for content.
 IN_CONTENT, IN_BOILERPLATE = 400, -1200
 HEADING, LINKS, SHORT, PER_WORD, MOST_WORDS = 150, -500, -150, 15, 40
@@ -55,23 +63,66 @@ ADJACENT, SAME_CONTAINER = 50, 150
 class Block:
     """A run of text with its container and what the classifier looks at."""
 
-    __slots__ = ("text", "linked", "container", "tag", "content", "boilerplate")
+    __slots__ = ("text", "linked", "container", "tag", "content", "mark", "boilerplate")
 
-    def __init__(self, text, linked, container, tag, content, boilerplate):
+    def __init__(self, text, linked, container, tag, content, mark):
         self.text, self.linked, self.container = text, linked, container
-        self.tag, self.content, self.boilerplate = tag, content, boilerplate
+        self.tag, self.content, self.mark, self.boilerplate = tag, content, mark, mark > 0
 
     def rating(self) -> int:
+        return self.unmarked_rating() + IN_BOILERPLATE * self.boilerplate
+
+    def unmarked_rating(self) -> int:
         words = self.text.count(" ") + 1
         rating = SHORT + PER_WORD * min(words, MOST_WORDS) + LINKS * self.linked // max(1, len(self.text))
         rating += HEADING * (self.tag[:1] == "h" and self.tag[1:].isdigit())
-        return rating + IN_CONTENT * self.content + IN_BOILERPLATE * self.boilerplate
+        return rating + IN_CONTENT * self.content
+
+
+def clear_wrappers(found: list[Block], marks: list[tuple[int, int]]) -> None:
+    """Clear the marks of elements that wrap the page's content.
+
+    marks has (mark around it, what made it) for every marked element in order; mark 0
+    is the page.  A form is a wrapper if it holds more that speaks for content than the
+    page outside of it.  An element marked by its name is one only if nothing outside
+    speaks for content and it holds an article or much prose: comments can be longer
+    than the article above them.
+    """
+    own, article = [0] * len(marks), [False] * len(marks)
+    for block in found:
+        rating = block.unmarked_rating()
+        if rating > 0:
+            own[block.mark] += rating
+            article[block.mark] |= block.content
+    # What an element holds, also in possible wrappers inside it, and the fullest of these.
+    held, fullest = list(own), [0] * len(marks)
+    for mark in range(len(marks) - 1, 0, -1):
+        around, kind = marks[mark]
+        if kind != BY_TAG:
+            held[around] += held[mark]
+            article[around] |= article[mark]
+            if not fullest[around] or held[mark] >= held[fullest[around]]:
+                fullest[around] = mark
+    outside, cleared, mark = own[0], {0}, fullest[0]
+    while mark:
+        if marks[mark][1] == BY_FORM:
+            wraps = held[mark] > outside
+        else:
+            wraps = not outside and (article[mark] or held[mark] > -IN_BOILERPLATE)
+        if not wraps:
+            break
+        cleared.add(mark)
+        outside += own[mark]
+        mark = fullest[mark]
+    for block in found:
+        block.boilerplate = block.mark not in cleared
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space and references resolved."""
-    # Open elements: tag, number, inside content, inside boilerplate.
-    tree = [("", 0, False, False)]
+    # Open elements: tag, number, inside content, innermost boilerplate mark.
+    tree = [("", 0, False, 0)]
+    marks = [(0, BY_TAG)]
     out: list[Block] = []
     parts: list[str] = []
     linked, link_from, opened, at = 0, None, 0, 0
@@ -84,9 +135,9 @@ def blocks(page: str) -> list[Block]:
                 if link_from is not None:
                     linked += sum(map(len, parts[link_from:]))
                 # Paragraphs and the like belong to the element around them.
-                tag, number, content, boilerplate = tree[-1]
+                tag, number, content, mark = tree[-1]
                 container = tree[-2][1] if len(tree) > 2 else number
-                out.append(Block(text, min(linked, len(text)), container, tag, content, boilerplate))
+                out.append(Block(text, min(linked, len(text)), container, tag, content, mark))
             parts.clear()
         linked, link_from = 0, None if link_from is None else 0
 
@@ -108,14 +159,22 @@ def blocks(page: str) -> list[Block]:
                 tree.pop()
             if tag in EMPTY:
                 continue
-            _, _, content, boilerplate = tree[-1]
+            _, _, content, mark = tree[-1]
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(match[4])) if match[4] else ""
-            against = tag in BOILERPLATE_TAGS or tag == "header" and not content
+            names = LAYOUT_NAMES.sub(" ", names)
+            by_tag = tag in BOILERPLATE_TAGS or tag == "header" and not content
+            against = by_tag
             if names and tag not in ("html", "body", "article", "main"):
                 against = against or bool(BOILERPLATE_NAMES.search(names))
             content = content or tag in CONTENT_TAGS or bool(names and not against and CONTENT_NAMES.search(names))
+            if against:
+                marks.append((mark, BY_FORM if tag in ("form", "fieldset") else BY_TAG if by_tag else BY_NAME))
+                mark = len(marks) - 1
+            elif tag == "main":
+                # A page's main element is never part of its boilerplate.
+                mark = 0
             opened += 1
-            tree.append((tag, opened, content, boilerplate or against))
+            tree.append((tag, opened, content, mark))
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
@@ -124,6 +183,7 @@ def blocks(page: str) -> list[Block]:
             link_from = None if match[2] else len(parts)
     parts.append(page[at:])
     end_block()
+    clear_wrappers(out, marks)
     return out
 
 

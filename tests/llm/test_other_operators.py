@@ -124,6 +124,23 @@ def test_main_text_of_pages(spark):
     assert extraction.main_text(deep) == ""
 
 
+def test_main_text_inside_wrappers():
+    prose = "A paragraph of some length that reads like the text of an article, with commas, and goes on for a while, as the paragraphs of articles do."
+    body = f"<nav><a href=/>Home</a></nav><h1>Fish</h1><p>{prose}<p>{prose}<aside><p>{prose}</aside><div class=footer>{prose}</div>"
+    expected = "\n".join(["Fish", prose, prose])
+    assert extraction.main_text(f"<body><form id=aspnetForm action=/>{body}</form>") == expected
+    assert extraction.main_text(f"<body><p>{prose}</p><form id=aspnetForm action=/>{body}</form>").endswith(expected)
+    for name in ("site-content has-sidebar", "no-sidebar", "layout--with-sidebar"):
+        assert extraction.main_text(f"<body><header>Site</header><div class='{name}'>{body}</div>") == expected
+    for tag in ("article", "main"):
+        inner = f"<{tag}><h1>Fish</h1><p>{prose}<p>{prose}</{tag}><div class=widget>{prose}</div>"
+        assert extraction.main_text(f"<form><div class='page sidebar-right'>{inner}</div></form><footer>{prose}</footer>") == expected
+    # Comments stay out, also if each is an article and all are longer than the text above.
+    comments = f"<section id=comments>{f'<article><p>{prose * 5}</article>' * 20}<form><p>{prose}</p></form></section>"
+    assert extraction.main_text(f"<h1>Fish</h1><p>{prose}<p>{prose}{comments}") == expected
+    assert extraction.main_text(f"<nav><a href=/>Home</a></nav><div class=cookie-notice>{prose}</div>") == ""
+
+
 VECTORS = "vec_id long, embedding array<double>, rank int, score int"
 
 
