@@ -69,6 +69,22 @@ def test_a_message_from_the_future_does_not_close_the_buckets(spark, scratch):
     assert read(f"{scratch}/ahead") == {"word0"}
 
 
+@pytest.mark.parametrize("minutes", [50, 9])
+def test_a_message_dated_ahead_takes_no_delay_from_the_others(spark, scratch, minutes):
+    now = dt.datetime(2026, 5, 14, 12, tzinfo=dt.timezone.utc)
+    # Minutes of publishing and sending: the second message arrives within the watermark's ten minutes.
+    for i, (published, sent) in enumerate([(0, minutes), (1, -8), (90, 90), (91, 91)]):
+        at, time = now + dt.timedelta(minutes=published), now + dt.timedelta(minutes=sent)
+        row = (None, sms(int(time.timestamp()), f"word{i}"), "sms-enriched", 0, i, at, 0)
+        spark.createDataFrame([row], TOPIC).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = read_topic_table_stream(spark, f"{scratch}/topic", "sms-enriched")
+        jobs.start_final_word_count(stream, f"{scratch}/final", f"{scratch}/c1", "10 minutes", None).awaitTermination()
+        jobs.start_ahead_word_count(stream, f"{scratch}/ahead", f"{scratch}/c2", None).awaitTermination()
+    read = lambda folder: [r[0] for r in spark.read.option("recursiveFileLookup", "true").csv(folder).collect()]
+    assert read(f"{scratch}/final") == ["word1"]
+    assert read(f"{scratch}/ahead") == ["word0"]
+
+
 def test_numbers_whose_partner_has_no_digits_are_vertices(spark, scratch):
     raw = "content string, country string, recipient string, sender string, timestamp string, source_file string, record_no int, landed_at timestamp"
     at = dt.datetime(2026, 5, 14)
