@@ -12,6 +12,7 @@ two, so a task leaves no padding.
 from __future__ import annotations
 
 import os
+from collections import deque
 from functools import lru_cache
 from itertools import chain
 
@@ -117,24 +118,39 @@ class SumOfSquares:
         return None
 
     def close(self) -> list[list]:
-        """Join the open sequences into full ones and a rest cut at powers of two."""
-        pieces = [p for level in reversed(self.open) for sequence in level for p in sequence]
-        left = sum(len(p[2]) for p in pieces)
-        out, room, pieces = [], 0, pieces[::-1]
-        while pieces:
-            if not room:
-                room = min(self.window, 1 << (left.bit_length() - 1))
-                out.append([])
-            doc, start, ids, total = pieces.pop()
-            if len(ids) > room:
-                pieces.append((doc, start + room, ids[room:], total))
-                ids = ids[:room]
-            out[-1].append((doc, start, ids, total))
-            room -= len(ids)
-            left -= len(ids)
+        """Fill the fuller open sequences with the emptiest ones; cut the rest at powers of two."""
+        waiting = deque(sequence for level in self.open for sequence in level)
+        out, spare = [], []
+        while waiting:
+            sequence = waiting.pop()
+            room = self.window - sum(len(p[2]) for p in sequence)
+            while room and (spare or waiting):
+                spare = spare or waiting.popleft()[::-1]
+                room -= _move(spare, sequence, room)
+            if room:
+                spare = sequence[::-1]
+            else:
+                out.append(sequence)
+        left = sum(len(p[2]) for p in spare)
+        while left:
+            room = 1 << (left.bit_length() - 1)
+            left -= room
+            out.append([])
+            while room:
+                room -= _move(spare, out[-1], room)
         return out
 
 
+def _move(pieces: list[tuple], sequence: list[tuple], room: int) -> int:
+    """Move the last piece, or as much as fits, to a sequence; return its length."""
+    doc, start, ids, total = pieces.pop()
+    if len(ids) > room:
+        pieces.append((doc, start + room, ids[room:], total))
+        ids = ids[:room]
+    sequence.append((doc, start, ids, total))
+    return len(ids)
+
+
 def _packed(tokenizer_json, window: int):
     def run(batches):
         encoder = _encoder(tokenizer_json.value)

@@ -156,3 +156,16 @@ def test_pieces_go_where_squared_counts_grow_least():
         moved = [h for h in growth if h and packer.count[h] < before[h]] or [0]
         assert growth[moved[0]] == min(growth.values())
         levels = packer.count.tolist()
+
+
+def test_fuller_open_sequences_stay_as_placed():
+    packer, rng = packing.SumOfSquares(64), random.Random(5)
+    for doc in range(400):
+        size = rng.randrange(1, 64)
+        packer.place((doc, 0, np.arange(size, dtype=np.uint32), size), size)
+    waiting = [[(p[0], len(p[2])) for p in sequence] for level in packer.open for sequence in level][::-1]
+    tokens = sum(size for sequence in waiting for _, size in sequence)
+    closed = [[(p[0], len(p[2])) for p in sequence] for sequence in packer.close()]
+    assert tokens > 3 * 64 and sum(size for sequence in closed for _, size in sequence) == tokens
+    for before, after in zip(waiting[: tokens // 64], closed):
+        assert after[: len(before)] == before and sum(size for _, size in after) == 64
