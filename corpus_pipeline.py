@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents whose text is in none of the labelled languages."""
     return language.keep_identified(spark, docs, language.learn_languages(docs))
 
 

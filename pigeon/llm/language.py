@@ -28,6 +28,11 @@ UNDETERMINED = "und"
 # Long texts are parsed in blocks of this many letters, which run side by side.
 BLOCK = 512
 
+# A text is in no known language if even the best parse needs more phrases than this per
+# symbol: held-out documents need at most 0.36, letters of no sample one each.  Shorter
+# texts than the given number of letters don't show it.
+MOST_PHRASES, LEAST_LETTERS = 2 / 3, 8
+
 _GAP, _FOREIGN = 0, 1  # symbols: anything but letters; letters of no sample
 
 
@@ -149,6 +154,14 @@ class CrossParser:
         names = np.array([*self.languages, UNDETERMINED], object)
         return names[np.where(letters > 0, best, len(self.languages))].tolist(), np.clip(score, 0, 1)
 
+    def identified(self, texts: pa.Array) -> np.ndarray:
+        """Whether every text has letters and some language's sample accounts for it."""
+        if not self.languages:
+            return np.zeros(len(texts), bool)
+        costs, letters = self.costs(texts)
+        phrases = (costs / np.array(self.bits)[:, None]).min(axis=0)
+        return (letters > 0) & ((phrases <= MOST_PHRASES) | (letters < LEAST_LETTERS))
+
 
 def learn_languages(docs: DataFrame, documents: int = 100, letters: int = 300) -> CrossParser:
     """Build the parser from a bounded sample of labelled documents.
@@ -199,15 +212,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: CrossParser)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, model: CrossParser) -> DataFrame:
-    """The rows of ``docs`` whose texts have a language, with all their columns."""
+    """The rows of ``docs`` whose texts are in a known language, with all their columns."""
     shared = spark.sparkContext.broadcast(model)
     text = docs.columns.index("text")
 
     def identified(batches):
         for whole in batches:
             for batch in slices(whole, text):
-                languages, _ = shared.value.predict(batch.column(text))
-                yield batch.filter(pa.array([x != UNDETERMINED for x in languages], pa.bool_()))
+                yield batch.filter(pa.array(shared.value.identified(batch.column(text))))
 
     return docs.mapInArrow(identified, docs.schema)
 

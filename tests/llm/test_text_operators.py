@@ -7,9 +7,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pigeon.llm import fingerprints, language, packing, toxicity
+from pigeon.llm.splits import held_out
 from tests.conftest import data_root
 
 DOCS = "doc_id long, text string, lang string, id string, score string, label string"
@@ -36,6 +38,14 @@ def test_language_of_held_out_documents(spark, corpus):
     assert language.keep_identified(spark, docs_of(spark, ODD), model).count() == len(ODD) - 4
 
 
+def test_texts_in_no_known_language_are_dropped(spark, corpus):
+    model = language.learn_languages(corpus)
+    known = corpus.where(held_out("doc_id"))
+    assert language.keep_identified(spark, known, model).count() == known.where(F.col("text").rlike(r"\p{L}")).count() > 200
+    rows = [(1, "Это обычный русский текст о погоде."), (2, "xqzv kjwq zzxv pqkw vvxj qqzk wjxq"), (3, "x")]
+    assert [r["doc_id"] for r in language.keep_identified(spark, docs_of(spark, rows), model).collect()] == [3]
+
+
 def test_cross_parsing_counts_longest_matches():
     sample, text = "abracadabra cab", "cadabrabra zab"
     parser = language.CrossParser({"x": sample})
