@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pigeon.config import work_dir
 
 MANIFEST = "manifest.json"
+# Text in a shard, and compressed size at which it rolls to a new file: several files a shard.
+SHARD_TEXT, FILE_BYTES = 1 << 30, 1 << 26
 RECORD_URN = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -103,7 +105,7 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     shards: int | None = None,
-    file_bytes: int = 1 << 30,
+    file_bytes: int | None = None,
     min_revisit_bytes: int = 0,
     date: str = "1970-01-01T00:00:00Z",
 ) -> list[dict]:
@@ -112,15 +114,16 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with
     the largest id is stored and the others refer to it; rows that share that id
     are all stored.  A null html is an empty payload; a page without an id is
-    always stored.  ``shards`` defaults to one per 256 MB of text.  Returns the
-    manifest: name, records and bytes of every file.
+    always stored.  ``shards`` defaults to one per GB of text, but at least
+    one per core, and ``file_bytes`` to 64 MB.  Returns the manifest: name, records
+    and bytes of every file.
     """
     store, root = FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     if shards is None:
         size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size >> 28)
+        shards = max(spark.sparkContext.defaultParallelism, size // SHARD_TEXT)
     payload = F.coalesce("html", F.lit(""))
     digests = pages.where(F.col("page_id").isNotNull() & (F.octet_length(payload) >= min_revisit_bytes)).select(
         "page_id", F.sha1(payload.cast("binary")).alias("digest")
@@ -135,7 +138,7 @@ def write_archives(
         rows.repartitionById(shards, F.col("shard"))
         .sortWithinPartitions("shard", "place", "page_id", F.col("digest").isNull(), "url", F.xxhash64("html"))
         .select("shard", "page_id", "url", "html", "digest", "refers_to")
-        .mapInArrow(_written(folder, file_bytes, date), "name string, temporary string, records long, bytes long")
+        .mapInArrow(_written(folder, file_bytes or FILE_BYTES, date), "name string, temporary string, records long, bytes long")
         .collect()
     )
     manifest = []

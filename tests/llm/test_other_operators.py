@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -89,6 +90,19 @@ def test_archives_round_trip(spark, scratch):
         assert Path(scratch, "a", f["name"]).read_bytes() == Path(scratch, "b", f["name"]).read_bytes()
 
 
+def test_shards_span_several_files_by_default(spark, scratch, monkeypatch):
+    # The default sizes, all a thousandth.
+    monkeypatch.setattr(warc, "SHARD_TEXT", warc.SHARD_TEXT >> 10)
+    monkeypatch.setattr(warc, "FILE_BYTES", warc.FILE_BYTES >> 10)
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
+    rows = [(i, "u", "<p>" + " ".join(rng.choices(words, k=700)), "x", 1) for i in range(2000)]
+    manifest = warc.write_archives(spark, spark.createDataFrame(rows, PAGES), scratch)
+    files = Counter(f["name"].split("-")[0] for f in manifest)
+    assert len(files) > 4 and min(files.values()) > 1
+    assert warc.read_archives(spark, scratch, with_payload=False).count() == len(rows)
+
+
 def test_archives_of_no_pages(spark, scratch):
     assert warc.write_archives(spark, spark.createDataFrame([], PAGES), f"{scratch}/none") == []
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
