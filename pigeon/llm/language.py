@@ -5,15 +5,15 @@ somewhere in a language's sample.  Text in the sample's language needs few, long
 phrases; other text needs many short ones.  The language with the fewest phrases,
 normalised for the lengths of text and sample, wins.
 
-Each sample's substrings are held in a suffix automaton, laid out as a dense
-transition table.  Tasks walk many texts at once, one letter per step, so the
-parse runs in numpy however the texts' lengths differ.
+Each sample's substrings are held in a suffix automaton.  Its transitions are packed
+into one array, every state's moves filling gaps that others leave, so its size
+follows the sample and not the alphabet.  Tasks walk many texts at once, one letter
+per step, so the parse runs in numpy however the texts' lengths differ.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,11 @@ UNDETERMINED = "und"
 # Long texts are parsed in blocks of this many letters, which run side by side.
 BLOCK = 512
 
-# A text is in no known language if even the best parse needs more phrases than this per
-# symbol: held-out documents need at most 0.36, letters of no sample one each.  Shorter
-# texts than the given number of letters don't show it.
-MOST_PHRASES, LEAST_LETTERS = 2 / 3, 8
+# A text is in no known language if every parse needs more phrases per symbol than texts of that
+# language may: SLACK times the most that a labelled text needed, and at least USUAL, as short texts
+# repeat little (letters of no sample need one phrase each).  Texts of fewer than LEAST_LETTERS
+# letters don't show their language.
+SLACK, USUAL, LEAST_LETTERS = 1.5, 2 / 3, 8
 
 _GAP, _FOREIGN = 0, 1  # symbols: anything but letters; letters of no sample
 
@@ -71,37 +72,72 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+class PackedMoves:
+    """Transitions of an automaton in one array: state s moves on symbol c from slot starts[s] + c.
+
+    A slot belongs to the state named in ``owners``; a state without the move finds another's name there.
+    """
+
+    def __init__(self, moves: list[dict[int, int]], alphabet: int):
+        sizes = np.array([len(m) for m in moves])
+        room, random = 2 * int(sizes.sum()) + 1, np.random.default_rng(1)
+        self.starts = np.zeros(len(moves), np.int32)
+        owners = np.full(room + 2 * alphabet, -1, np.int32)
+        targets = np.zeros(len(owners), np.int32)
+        # The largest first: half the slots stay free, so most states fit at one of a few random places.
+        for state in np.argsort(-sizes, kind="stable")[: int((sizes > 1).sum())].tolist():
+            symbols = np.fromiter(moves[state], np.int64, sizes[state])
+            tried = random.integers(0, room, 64)
+            fits = tried[(owners[tried[:, None] + symbols] < 0).all(axis=1)]
+            if not len(fits):
+                fits = [len(owners) - alphabet]
+                owners = np.concatenate([owners, np.full(alphabet, -1, np.int32)])
+                targets = np.concatenate([targets, np.zeros(alphabet, np.int32)])
+            self.starts[state] = fits[0]
+            owners[fits[0] + symbols] = state
+            targets[fits[0] + symbols] = list(moves[state].values())
+        # States with one move take any free slot that leaves room for every symbol.
+        single = np.flatnonzero(sizes == 1)
+        slots = alphabet + np.flatnonzero(owners[alphabet : room + alphabet] < 0)[: len(single)]
+        self.starts[single] = slots - [c for s in single.tolist() for c in moves[s]]
+        owners[slots] = single
+        targets[slots] = [t for s in single.tolist() for t in moves[s].values()]
+        self.owners, self.targets = owners, targets
+
+
 class CrossParser:
-    """Phrase counts of texts against one sample per language."""
+    """Phrase counts of texts against one sample per language.
 
-    def __init__(self, samples: dict[str, str]):
+    ``known`` holds further texts per language; the most phrases per symbol that one of
+    them needs shows how far texts in that language may differ from its sample.
+    """
+
+    def __init__(self, samples: dict[str, str], known: dict[str, list[str]] | None = None):
         self.languages = sorted(samples)
         alphabet = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
         self.size = len(alphabet) + 2
-        self.symbols = np.where(_letters(), _FOREIGN, _GAP).astype(np.uint16)
+        self.symbols = np.where(_letters(), _FOREIGN, _GAP).astype(np.int32)
         for i, letter in enumerate(alphabet, 2):
             for form in (letter, letter.upper()):
                 if len(form) == 1:
                     self.symbols[ord(form)] = i
-        # An entry holds the next state's row and, in its lowest bit, whether a new phrase begins there.
-        tables, self.roots, self.bits, rows = [], [], [], 0
+        self.parsers, self.bits = [], []
         for language in self.languages:
             sample = self._encode(np.array([ord(c) for c in samples[language]], np.int64))
             moves = suffix_automaton(sample.tolist())
-            state = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
-            symbol = np.fromiter(chain.from_iterable(moves), np.int64, len(state))
-            target = np.fromiter(chain.from_iterable(m.values() for m in moves), np.int64, len(state))
-            first = np.full(self.size, rows * self.size)
-            first[symbol[state == 0]] = (rows + target[state == 0]) * self.size
-            table = np.tile(first * 2 + 1, (len(moves), 1))
-            table[state, symbol] = (rows + target) * self.size * 2
-            # From the start a known letter begins a phrase too.
-            table[0] = first * 2 + 1
-            tables.append(table)
-            self.roots.append(rows * self.size)
+            # Where a phrase begins: the state after each symbol alone, or the start for an unknown one.
+            first = np.zeros(self.size, np.int32)
+            first[list(moves[0])] = list(moves[0].values())
+            moves[0] = {}
+            self.parsers.append((PackedMoves(moves, self.size), first))
             self.bits.append(np.log2(max(2, len(sample))))
-            rows += len(moves)
-        self.table = np.concatenate(tables).ravel().astype(np.int64 if rows * self.size >= 2**30 else np.int32) if tables else None
+        self.most = np.full(len(self.languages), np.inf)
+        for at, language in enumerate(self.languages):
+            texts = (known or {}).get(language, [])
+            if texts:
+                costs, letters = self.costs(pa.array(texts, pa.string()))
+                needed = (costs[at] / self.bits[at])[letters >= LEAST_LETTERS]
+                self.most[at] = max(USUAL, SLACK * needed.max(initial=0))
 
     def _encode(self, points: np.ndarray) -> np.ndarray:
         """Symbols of code points, with runs of gaps merged."""
@@ -132,13 +168,16 @@ class CrossParser:
         order = np.argsort(-sizes, kind="stable")
         begins, sizes, owner = begins[order], sizes[order], owner[order]
         active = np.searchsorted(-sizes, -np.arange(BLOCK), "left")
-        state = np.repeat(np.array(self.roots, self.table.dtype)[:, None], len(owner), axis=1)
-        phrases = np.zeros(state.shape, np.int32)
+        states = [np.zeros(len(owner), np.int32) for _ in self.parsers]
+        phrases = np.zeros((len(self.parsers), len(owner)), np.int32)
         for step in range(int(sizes[0]) if len(sizes) else 0):
             n = int(active[step])
-            entry = self.table.take(state[:, :n] + symbols[begins[:n] + step])
-            phrases[:, :n] += entry & 1
-            state[:, :n] = entry >> 1
+            symbol = symbols[begins[:n] + step]
+            for (moves, first), state, count in zip(self.parsers, states, phrases):
+                slot = moves.starts.take(state[:n]) + symbol
+                ended = moves.owners.take(slot) != state[:n]
+                count[:n] += ended
+                state[:n] = np.where(ended, first.take(symbol), moves.targets.take(slot))
         total = np.stack([np.bincount(owner, p, len(lengths)) for p in phrases])
         return total * np.array(self.bits)[:, None] / np.maximum(lengths, 1), letters
 
@@ -157,36 +196,40 @@ class CrossParser:
     def identified(self, texts: pa.Array) -> np.ndarray:
         """Whether every text has letters and some language's sample accounts for it."""
         if not self.languages:
-            return np.zeros(len(texts), bool)
+            return np.ones(len(texts), bool)
         costs, letters = self.costs(texts)
-        phrases = (costs / np.array(self.bits)[:, None]).min(axis=0)
-        return (letters > 0) & ((phrases <= MOST_PHRASES) | (letters < LEAST_LETTERS))
+        accounted = (costs / np.array(self.bits)[:, None] <= self.most[:, None]).any(axis=0)
+        return (letters > 0) & (accounted | (letters < LEAST_LETTERS))
 
 
 def learn_languages(docs: DataFrame, documents: int = 100, letters: int = 300) -> CrossParser:
     """Build the parser from a bounded sample of labelled documents.
 
-    Per language at most ``documents`` texts outside the held-out part are drawn by a
-    hash of their id, and a passage of at most ``letters`` characters from each.
+    Per language at most twice ``documents`` texts outside the held-out part are drawn
+    by a hash of their id, and from each a passage of at most ``letters`` characters
+    anywhere in the text.  One half makes up the language's sample, the other shows how
+    well that covers texts of the language.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out("doc_id"))
         .select("lang", "doc_id")
         .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= documents)
-        .select(F.col("doc_id").alias("chosen"), F.col("lang").alias("spoken"))
-        .distinct()
+        .where(F.col("place") <= 2 * documents)
+        .groupBy(F.col("doc_id").alias("chosen"), F.col("lang").alias("spoken"))
+        .agg(F.min("place").alias("place"))
     )
+    begin = 1 + F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.lit(1), F.length("text") - letters + 1))
     passages = (
         docs.select("doc_id", "lang", "text")
         .join(F.broadcast(chosen), (F.col("doc_id") == F.col("chosen")) & (F.col("lang") == F.col("spoken")))
-        .select("lang", "doc_id", F.substring("text", 1, letters).alias("passage"))
+        .select("lang", "place", F.col("text").substr(begin.cast("int"), F.lit(letters)).alias("passage"))
     )
-    samples: dict[str, list[str]] = {}
-    for row in sorted(tuple(r) for r in passages.collect() if r["passage"]):
-        samples.setdefault(row[0], []).append(row[2])
-    return CrossParser({language: "\n".join(texts) for language, texts in samples.items()})
+    found: dict[str, list[str]] = {}
+    for language, _, passage in sorted(tuple(r) for r in passages.collect() if r["passage"]):
+        found.setdefault(language, []).append(passage)
+    # Every other text, so that few labelled texts still serve both ends.
+    return CrossParser({k: "\n".join(texts[::2]) for k, texts in found.items()}, {k: texts[1::2] for k, texts in found.items()})
 
 
 def _identified(model):
@@ -212,7 +255,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: CrossParser)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, model: CrossParser) -> DataFrame:
-    """The rows of ``docs`` whose texts are in a known language, with all their columns."""
+    """The rows of ``docs`` whose texts are in a known language, with all their columns.
+
+    Null texts and texts without letters go.  Without any labelled text no language is
+    known, and every row stays.
+    """
     shared = spark.sparkContext.broadcast(model)
     text = docs.columns.index("text")
 

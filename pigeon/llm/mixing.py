@@ -9,6 +9,8 @@ same copies.  The copies are then shuffled globally by a hash.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,32 +22,32 @@ def uniform(*parts: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11) + 0.5) / float(2**53)
 
 
-def poisson_count(rate: Column, at: Column) -> Column:
-    """Smallest n whose cumulative Poisson probability with mean ``rate`` exceeds ``at``.
+def poisson_table(rate: float) -> np.ndarray:
+    """Cumulative Poisson probabilities of 0, 1, 2 ... up to where nothing measurable is left.
 
-    The rate is split into whole tens and a rest, each drawn by summing the
-    distribution's terms, because the first term vanishes for large means.
+    The terms are multiplied up as logarithms, because the first one vanishes for large means.
     """
+    most = int(rate + 12 * np.sqrt(rate) + 40)
+    with np.errstate(divide="ignore"):
+        steps = np.log(rate / np.arange(1, most + 1))
+    return np.cumsum(np.exp(np.cumsum(np.concatenate([[-rate], steps]))))
 
-    def inverse(mean: Column, u: Column) -> Column:
-        start = F.struct(F.exp(-mean).alias("term"), F.exp(-mean).alias("total"), F.lit(0).alias("n"))
 
-        def step(s, i):
-            term = s["term"] * mean / i
-            more = s["total"] < u
-            return F.struct(term.alias("term"), (s["total"] + F.when(more, term).otherwise(0.0)).alias("total"), (s["n"] + more.cast("int")).alias("n"))
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """Replace the ``rate`` of each source by its distribution's table, ``below``."""
 
-        # 64 terms leave less than 1e-25 of the distribution with a mean of ten.
-        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, step, lambda s: s["n"])
+    def run(batches):
+        for batch in batches:
+            tables = [poisson_table(rate) for rate in batch.column(1).to_pylist()]
+            yield pa.record_batch({"source": batch.column(0), "below": pa.array(tables, pa.list_(pa.float64()))})
+
+    kind = rates.schema["source"].dataType.simpleString()
+    return rates.select("source", "rate").mapInArrow(run, f"source {kind}, below array<double>")
 
-    tens = F.floor(rate / 10).cast("int")
-    rest = inverse(rate - tens * 10, at)
-    whole = F.aggregate(
-        F.when(tens > 0, F.sequence(F.lit(1), tens)).otherwise(F.array().cast("array<int>")),
-        F.lit(0),
-        lambda total, i: total + inverse(F.lit(10.0), uniform(at, i)),
-    )
-    return rest + whole
+
+def poisson_count(below: Column, at: Column) -> Column:
+    """Smallest n whose cumulative probability in the table ``below`` exceeds ``at``."""
+    return F.size(F.filter(below, lambda p: p <= at))
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame, size: float = 1.0) -> DataFrame:
@@ -68,23 +70,32 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(exponent)).alias("weight"))
 
 
-def mix(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = 0, copy_col: str | None = "copy") -> DataFrame:
     """Repeat each document by its source's rate and shuffle all copies.
 
-    Returns the columns of ``docs``, then ``copy`` (from 1).  A null source is a
-    source of its own.  Documents with equal ids and texts are drawn alike, and a
-    draw of zero leaves a document out, as the target weights ask for.
+    Returns the columns of ``docs``, then the number of the copy (from 1), named
+    ``copy_col`` with underscores added while ``docs`` has such a column; without
+    ``copy_col`` it is left out.  A null source is a source of its own.  Documents
+    with equal ids and texts are drawn alike, and a draw of zero leaves a document
+    out, as the target weights ask for.
+
+    The shuffle deals the copies to partitions by a hash and orders each partition
+    by another, so the documents are read once.
     """
     columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    rates = repetition_rates(docs, weights, size).select(F.col("source").alias("rated"), "rate")
-    drawn = docs.alias("d").join(small_side(rates).alias("r"), F.col("d.source").eqNullSafe(F.col("r.rated")))
-    count = poisson_count(F.col("r.rate"), uniform(F.lit(seed), F.col("d.doc_id"), F.col("d.text")))
-    copies = drawn.select(F.struct(*columns).alias("row"), count.alias("copies")).where("copies > 0")
+    while copy_col and copy_col.lower() in (c.lower() for c in docs.columns):
+        copy_col += "_"
+    tables = poisson_tables(repetition_rates(docs, weights, size)).select(F.col("source").alias("rated"), "below")
+    drawn = docs.alias("d").join(small_side(tables).alias("r"), F.col("d.source").eqNullSafe(F.col("r.rated")))
+    draw = uniform(F.lit(seed), F.col("d.doc_id"), F.col("d.text"))
+    copies = drawn.select(F.struct(*columns).alias("row"), draw.alias("draw"), poisson_count(F.col("r.below"), draw).alias("copies"))
     return (
-        copies.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-        .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
-        .orderBy("place", "row.doc_id", "copy")
-        .select("row.*", "copy")
+        copies.where("copies > 0")
+        .select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "draw", "copy"))
+        .repartition("place")
+        .sortWithinPartitions("place", "row.doc_id")
+        .select("row.*", *([F.col("copy").alias(copy_col)] if copy_col else []))
     )
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeon.config import materialize
 from pigeon.llm.splits import held_out
 from pigeon.llm.words import LOWER, NON_WORD, Words, slices, span_hashes
 
@@ -116,41 +117,55 @@ def _features_of(batches):
             yield pa.record_batch({"features": pa.array(rows, pa.binary()), "label": batch.column(1)})
 
 
-def telling_features(sets: list[np.ndarray], labels: np.ndarray, min_documents: int = 4) -> np.ndarray:
-    """Features worth a weight: those in enough rows whose share of positive rows
-    is four standard deviations off the average, and those in a twentieth of all
-    rows, which may matter only next to others."""
-    seen, positive = np.zeros((2, 1 << FEATURE_BITS), np.int64)
-    for features, label in zip(sets, labels):
-        seen[features] += 1
-        positive[features] += label
-    share = labels.mean()
-    spread = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    telling = (seen >= min_documents) & (np.abs(positive - seen * share) >= 4 * spread)
-    return np.flatnonzero(telling | (seen >= max(min_documents, len(labels) / 20)))
+def _counted(batches):
+    """Rows and positive rows per feature; -1 stands for all rows."""
+    counts = np.zeros((2, (1 << FEATURE_BITS) + 1), np.int64)
+    for batch in batches:
+        for features, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            at = np.append(np.frombuffer(features.as_buffer(), np.int32), -1)
+            counts[0, at] += 1
+            counts[1, at] += label
+    seen = np.flatnonzero(counts[0])
+    feature = np.where(seen == 1 << FEATURE_BITS, -1, seen)
+    yield pa.record_batch({"feature": feature, "rows": counts[0, seen], "positive": counts[1, seen]})
+
+
+def telling_features(seen: np.ndarray, positive: np.ndarray, rows: int, share: float, min_documents: int = 4) -> np.ndarray:
+    """Which features are worth a weight: those in enough rows whose share of positive rows
+    is four standard deviations off the average, and those in a twentieth of all rows,
+    which may matter only next to others."""
+    off = np.abs(positive - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
+    return (seen >= min_documents) & ((off >= 4) | (seen >= rows / 20))
 
 
 def train(labelled: DataFrame) -> FactorizationMachine:
     """Fit the machine to rows (text, label 0 or 1), which must be bounded in number.
 
-    Only the hashed features of the rows reach the driver, not their texts.
-    Features that tell nothing keep a zero weight (see ``telling_features``).
-    Without rows every document scores one half.
+    Features that tell nothing keep a zero weight (see ``telling_features``).  Counts
+    per feature show which these are; only the others reach the driver.  Without rows
+    nothing is known to be toxic: every document scores zero.
     """
-    rows = labelled.mapInArrow(_features_of, "features binary, label int").toArrow()
     machine = FactorizationMachine(1 << FEATURE_BITS)
     machine.factors[:] = 0
-    if not len(rows):
+    rows, _ = materialize(labelled.sparkSession, labelled.mapInArrow(_features_of, "features binary, label int"), "toxicity-features")
+    counts = rows.mapInArrow(_counted, "feature long, rows long, positive long").groupBy("feature").agg(F.sum("rows"), F.sum("positive"))
+    feature, seen, positive = (c.to_numpy() for c in counts.toArrow().sort_by("feature").columns)
+    if not len(feature) or feature[0] >= 0:
+        machine.bias = -np.inf
         return machine
-    # Views of the collected rows: only features that tell something are copied.
-    sets = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["features"]]
-    labels = rows["label"].to_numpy()
-    common = telling_features(sets, labels)
+    common = feature[1:][telling_features(seen[1:], positive[1:], seen[0], positive[0] / seen[0])]
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[common] = np.arange(len(common))
-    kept = [found[found >= 0] for found in (place[features] for features in sets)]
-    bounds = np.concatenate([[0], np.cumsum([len(features) for features in kept])])
-    small = FactorizationMachine(len(common)).fit(np.concatenate(kept), bounds, labels)
+
+    def narrowed(batches):
+        for batch in batches:
+            found = [place[np.frombuffer(x.as_buffer(), np.int32)] for x in batch.column(0)]
+            yield pa.record_batch({"features": pa.array([x[x >= 0].tobytes() for x in found], pa.binary()), "label": batch.column(1)})
+
+    kept = rows.mapInArrow(narrowed, "features binary, label int").toArrow()
+    sets = [np.frombuffer(x.as_buffer(), np.int32) for x in kept["features"]]
+    bounds = np.concatenate([[0], np.cumsum([len(features) for features in sets])])
+    small = FactorizationMachine(len(common)).fit(np.concatenate(sets), bounds, kept["label"].to_numpy())
     machine.bias, machine.weights[common], machine.factors[common] = small.bias, small.weights, small.factors
     return machine
 
@@ -200,7 +215,11 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, model: FactorizationMa
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose texts score below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose texts score below ``threshold``, with all their columns.
+
+    A null or empty text is judged by the model's bias, a null id plays no part, and a
+    model learned without labels keeps every row.
+    """
     shared = spark.sparkContext.broadcast(model)
     text = docs.columns.index("text")
 

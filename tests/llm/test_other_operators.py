@@ -4,6 +4,7 @@ import base64
 import hashlib
 import itertools
 import json
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -187,24 +188,30 @@ MIXED = "doc_id long, text string, source string, copy int, rate int, weight int
 
 def test_mixing_reaches_the_weights(spark):
     rows = [(i, f"t{i}", "big" if i % 10 else "small", 0, 0, 0) for i in range(20_000)]
-    docs = spark.createDataFrame(rows, MIXED).drop("copy")
+    docs = spark.createDataFrame(rows, MIXED)
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 5.0)], "source string, weight double")
     out = mixing.mix(docs, weights.where("source != 'absent'"))
     counts = {r["source"]: r["count"] for r in out.groupBy("source").count().collect()}
     assert abs(counts["big"] - 10_000) < 400 and abs(counts["small"] - 10_000) < 600
-    assert out.columns == [*docs.columns, "copy"]
+    assert "copy" in docs.columns and out.columns == [*docs.columns, "copy_"]
+    assert mixing.mix(docs, weights, copy_col=None).columns == docs.columns
     again = mixing.mix(docs.repartition(7), weights.where("source != 'absent'"))
     assert [r[0] for r in out.select("doc_id").take(50)] == [r[0] for r in again.select("doc_id").take(50)]
 
 
 def test_poisson_counts_invert_the_distribution(spark):
-    drawn = spark.range(40_000).select(*[mixing.poisson_count(F.lit(r), mixing.uniform(F.col("id"))).alias(f"n{i}") for i, r in enumerate([0.0, 0.7, 23.5])])
-    for i, rate in enumerate([0.0, 0.7, 23.5]):
-        mean, variance = drawn.agg(F.avg(f"n{i}"), F.var_samp(f"n{i}")).first()
-        assert abs(mean - rate) < 0.1 and abs(variance - rate) < 0.05 * rate + 1e-9
+    for rate in (0.0, 0.7, 23.5, 2000.0):
+        table = F.array(*map(F.lit, mixing.poisson_table(rate).tolist()))
+        drawn = spark.range(4000).select(mixing.uniform("id").alias("u")).select("u", mixing.poisson_count(table, F.col("u")).alias("n")).collect()
+        for u, n in drawn[:200]:
+            # Summed term by term, in logarithms.
+            terms = [math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) if rate else float(k == 0) for k in range(n + 1)]
+            assert math.fsum(terms[:-1]) <= u + 1e-9 and u - 1e-9 < math.fsum(terms)
+        counts = np.array([n for _, n in drawn])
+        assert abs(counts.mean() - rate) <= 5 * math.sqrt(rate / 4000) and abs(counts.var() - rate) <= 0.15 * rate
 
 
 def test_mixing_odd_tables(spark):
-    docs = spark.createDataFrame([(1, None, None, 0, 0, 0), (None, "a", "s", 0, 0, 0), (None, "a", "s", 0, 0, 0)], MIXED).drop("copy")
+    docs = spark.createDataFrame([(1, None, None, 0, 0, 0), (None, "a", "s", 0, 0, 0), (None, "a", "s", 0, 0, 0)], MIXED)
     assert mixing.mix(docs, mixing.tempered_weights(docs), size=30).count() > 20
     assert mixing.mix(docs.where("false"), mixing.tempered_weights(docs)).count() == 0

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 
 import numpy as np
@@ -63,6 +64,27 @@ def test_cross_parsing_counts_longest_matches():
 def test_languages_without_labels(spark):
     model = language.learn_languages(docs_of(spark, ODD))
     assert {r["lang_pred"] for r in language.identify_languages(spark, docs_of(spark, ODD), model).collect()} == {"und"}
+    assert language.keep_identified(spark, docs_of(spark, ODD), model).count() == len(ODD)
+
+
+def test_large_alphabets_stay_small_and_keep_their_texts(spark):
+    """Made-up texts of random letters, far harder to cover than any language."""
+    rng = random.Random(3)
+    texts = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400)) for _ in range(150)]
+    docs = spark.createDataFrame([(i, t, "zh", "", "", "") for i, t in enumerate(texts)] + [(999, "Plain English words", "zh", "", "", "")], DOCS)
+    model = language.learn_languages(docs.where("doc_id < 120"))
+    assert len(pickle.dumps(model)) < 10_000_000
+    kept = {r["doc_id"] for r in language.keep_identified(spark, docs, model).collect()}
+    assert kept >= set(range(150))
+
+
+def test_packed_moves_hold_every_transition():
+    rng = random.Random(5)
+    moves = language.suffix_automaton([2 + rng.randrange(40) for _ in range(2000)])
+    packed = language.PackedMoves(moves, 42)
+    for state, own in enumerate(moves):
+        slots = packed.starts[state] + np.arange(42)
+        assert {c: packed.targets[at] for c, at in enumerate(slots) if packed.owners[at] == state} == own
 
 
 def test_toxicity_of_held_out_documents(spark, corpus):
@@ -90,7 +112,21 @@ def test_machine_learns_a_pair_that_neither_term_shows():
 
 def test_toxicity_without_labels(spark):
     model = toxicity.learn_toxicity(docs_of(spark, ODD), spark.createDataFrame([], "doc_id long, toxic int"))
-    assert {r["score"] for r in toxicity.toxicity_scores(spark, docs_of(spark, ODD), model).collect()} == {0.5}
+    scored = toxicity.toxicity_scores(spark, docs_of(spark, ODD), model).collect()
+    assert len(scored) == len(ODD) and all(r["score"] < 1e-9 and r["predicted"] == 0 for r in scored)
+    assert toxicity.keep_clean(spark, docs_of(spark, ODD), model).count() == len(ODD)
+
+
+def test_scores_sum_over_all_pairs_of_terms():
+    rng = np.random.default_rng(6)
+    machine = toxicity.FactorizationMachine(30)
+    machine.bias, machine.weights = -0.5, rng.normal(size=30).astype(np.float32)
+    machine.factors = rng.normal(size=(30, 4)).astype(np.float32)
+    rows = [np.array([3]), np.array([], int), np.array([0, 4, 9, 29]), np.arange(12)]
+    found = machine.scores(np.concatenate(rows), np.concatenate([[0], np.cumsum([len(r) for r in rows])]))
+    for score, row in zip(found, rows):
+        pairs = sum(float(machine.factors[a] @ machine.factors[b]) for i, a in enumerate(row) for b in row[i + 1 :])
+        assert score == pytest.approx(1 / (1 + np.exp(0.5 - machine.weights[row].sum() - pairs)), rel=1e-4)
 
 
 def test_fingerprints_of_neighbours_and_edits(spark, corpus):
