@@ -4,6 +4,11 @@ Toxic documents and texts without a language go, one document of each group of
 near duplicates stays, the sources are mixed so that large ones weigh by the root of
 their size, and the result is tokenised and packed.  Every stage takes the table
 that the one before it wrote.
+
+Stages judge by what the corpus itself shows: without labels no document is toxic,
+and without any stated language all texts count as being in a known one.  Null and
+empty texts go with the texts that are in no language, unless no language is known.
+Further columns of the documents are kept until the last stage.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that the sources reach their target weights."""
-    return mixing.mix(docs, mixing.tempered_weights(docs)).select(docs.columns)
+    return mixing.mix(docs, mixing.tempered_weights(docs), copy_col=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
