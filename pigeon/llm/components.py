@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,16 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     before, rows = None, edges.count()
     while True:
-        # As many rows as an average task gets, with every edge seen from both ends.
-        usual = 2 * rows / tasks
+        # About as many rows as an average task gets, with every edge seen from both ends.  A power
+        # of two, so that most rounds run the same compiled code.
+        usual = 2 ** math.ceil(math.log2(max(1, 2 * rows / tasks)))
         contracted = _small_star(_large_star(edges, usual).distinct(), usual).distinct()
         edges, new_path = materialize(spark, contracted, "components")
         release(spark, path)
         path = new_path
+        # Spark drops a round's shuffle files and broadcasts only once the driver has collected its
+        # plan, which a driver with memory to spare would put off for many rounds.
+        spark._jvm.System.gc()
         after = tuple(edges.agg(state.alias("s")).first()["s"])
         if after == before or not after[0]:
             return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
