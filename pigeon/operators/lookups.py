@@ -8,6 +8,8 @@ executor memory.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,3 +115,34 @@ def add_spam_flag(
         .withColumn(out, F.col("_spam_norm").isNotNull())
         .drop("_spam_norm")
     )
+
+
+def add_listing_at(
+    messages: DataFrame, listings: DataFrame, time: str = "sms_timestamp", sender_norm: str = "sender_norm",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Add ``listed_at`` and ``is_spam`` as the spam list stood at each message's time.
+
+    ``listed_at`` is the sender's latest listing up to that time, NULL without one.
+    Each number's listing times travel as one array, so repeated listings never
+    repeat a message and the join stays one on equal keys.
+    """
+    times = (
+        listings.select(digits("spamPhoneNo").alias("_listed"), "listed_at")
+        .where(F.length("_listed") > 0)
+        .groupBy("_listed")
+        .agg(F.collect_set("listed_at").alias("_times"))
+    )
+    latest = F.array_max(F.filter("_times", lambda t: t <= F.col(time)))
+    return (
+        messages.join(small_side(times, max_rows), F.col(sender_norm) == F.col("_listed"), "left")
+        .withColumn("listed_at", latest)
+        .withColumn("is_spam", F.col("listed_at").isNotNull())
+        .drop("_listed", "_times")
+    )
+
+
+def newly_listed(listings: DataFrame, since: dt.datetime) -> DataFrame:
+    """Numbers (column ``new_norm``) whose first listing is later than ``since``."""
+    first = listings.groupBy(digits("spamPhoneNo").alias("new_norm")).agg(F.min("listed_at").alias("_first"))
+    return first.where((F.length("new_norm") > 0) & (F.col("_first") > F.lit(since))).select("new_norm")

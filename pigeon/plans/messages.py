@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeon.functions.text import code_points, text_form, word_count
-from pigeon.operators.lookups import country_lookup, small_side
+from pigeon.operators.lookups import add_listing_at, country_lookup, small_side
 from pigeon.plans._shared import messages, tables, valid_rows
 
 
@@ -185,3 +185,9 @@ def repeated_content_campaigns(
         )
         .where(F.col("senders") >= min_senders)
     )
+
+
+def spam_flag_at_send_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message flagged by the spam list as it stood when the message was sent."""
+    flagged = add_listing_at(messages(spark, folder, with_spam=False), tables(spark, folder).spam_listings)
+    return flagged.select("source_file", "record_no", "sender_norm", "sms_timestamp", "listed_at", "is_spam")

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the message volume reports return."""
 
-from pigeon.plans.sql_common import LOOKUP, MESSAGES, ROWS, WORD_RE, lower_full
+from pigeon.plans.sql_common import LISTINGS, LOOKUP, MESSAGES, ROWS, WORD_RE, lower_full
 
 MESSAGES_PER_BUCKET = f"""{MESSAGES}
 SELECT to_timestamp(bucket_s) AS bucket, is_spam, count(*) AS messages, count(DISTINCT sender_norm) AS senders
@@ -46,3 +46,9 @@ SELECT text_form, count(DISTINCT CASE WHEN sender_norm <> '' THEN sender_norm EN
        to_timestamp(min(secs)) AS first_sms
 FROM f WHERE text_form <> '' GROUP BY text_form
 HAVING count(DISTINCT CASE WHEN sender_norm <> '' THEN sender_norm END) >= 3"""
+
+SPAM_FLAG_AT_SEND_TIME = f"""{MESSAGES}, {LISTINGS}
+SELECT source_file, record_no, sender_norm, to_timestamp(secs) AS sms_timestamp,
+       max(listed_at) AS listed_at, max(listed_at) IS NOT NULL AS is_spam
+FROM m LEFT JOIN listings ON listed_norm = sender_norm AND listed_at <= to_timestamp(secs)
+GROUP BY source_file, record_no, sender_norm, secs"""

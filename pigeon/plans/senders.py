@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeon.functions.phone import digits, phone_issue
-from pigeon.operators.lookups import small_side, spam_list
+from pigeon.operators.lookups import country_lookup, small_side, spam_list
+from pigeon.operators.travel import great_circle_km, with_previous
 from pigeon.plans._shared import messages, tables
 
 
@@ -195,3 +196,35 @@ def phone_number_quality(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("role", phone_issue("value").alias("issue"))
         .agg(F.count(F.lit(1)).alias("value_count"))
     )
+
+
+def impossible_travel(spark: SparkSession, folder: str, min_km: float = 500, max_kmh: float = 1000) -> DataFrame:
+    """Numbers that wrote from two countries too far apart for the time between the messages.
+
+    Such numbers are probably spoofed or cloned.  Only countries with coordinates count.
+    """
+    places = country_lookup(tables(spark, folder).countries).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    ).select(F.col("country").alias("_code"), "latitude", "longitude")
+    seen = (
+        messages(spark, folder, with_spam=False)
+        .where(F.length("sender_norm") > 0)
+        .select("sender_norm", "sms_timestamp", "country")
+        .distinct()
+        .join(small_side(places), F.col("country") == F.col("_code"))
+    )
+    pairs = with_previous(seen, "sender_norm", "sms_timestamp", ["sms_timestamp", "country", "latitude", "longitude"])
+    distance = great_circle_km(F.col("previous.latitude"), F.col("previous.longitude"), F.col("latitude"), F.col("longitude"))
+    hours = (F.unix_seconds("sms_timestamp") - F.unix_seconds("previous.sms_timestamp")) / 3600
+    return (
+        pairs.withColumn("distance_km", distance)
+        .where((F.col("distance_km") > min_km) & (F.col("distance_km") > max_kmh * hours))
+        .select(
+            "sender_norm",
+            F.col("previous.sms_timestamp").alias("from_timestamp"),
+            F.col("previous.country").alias("from_country"),
+            F.col("sms_timestamp").alias("to_timestamp"),
+            F.col("country").alias("to_country"),
+            "distance_km",
+        )
+    )

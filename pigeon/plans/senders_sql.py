@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the sender and contact reports return."""
 
-from pigeon.plans.sql_common import MESSAGES, digits
+from pigeon.plans.sql_common import LOOKUP, MESSAGES, digits
 
 SENDER_ACTIVITY = f"""{MESSAGES}
 SELECT sender_norm, count(*) AS messages,
@@ -69,3 +69,22 @@ SELECT role, CASE
     ELSE 'ok' END AS issue,
   count(*) AS value_count
 FROM v GROUP BY ALL"""
+
+IMPOSSIBLE_TRAVEL = f"""{MESSAGES}, {LOOKUP},
+seen AS (
+  SELECT DISTINCT sender_norm, secs, country, latitude, longitude FROM m JOIN lookup USING (country)
+  WHERE sender_norm <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+pairs AS (
+  SELECT *, lag(secs) OVER w AS from_secs, lag(country) OVER w AS from_country,
+         lag(latitude) OVER w AS from_lat, lag(longitude) OVER w AS from_lon
+  FROM seen WINDOW w AS (PARTITION BY sender_norm ORDER BY secs, country)
+),
+far AS (
+  SELECT *, 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(latitude - from_lat) / 2), 2) + cos(radians(latitude))
+         * cos(radians(from_lat)) * pow(sin(radians(longitude - from_lon) / 2), 2)))) AS distance_km
+  FROM pairs WHERE from_secs IS NOT NULL
+)
+SELECT sender_norm, to_timestamp(from_secs) AS from_timestamp, from_country,
+       to_timestamp(secs) AS to_timestamp, country AS to_country, distance_km
+FROM far WHERE distance_km > 500 AND distance_km > 1000 * (secs - from_secs) / 3600"""

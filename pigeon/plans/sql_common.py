@@ -32,6 +32,11 @@ SPAM = f"""spam AS (
   WHERE {digits('spamPhoneNo')} <> ''
 )"""
 
+LISTINGS = f"""listings AS (
+  SELECT {digits('spamPhoneNo')} AS listed_norm, listed_at FROM spam_listings
+  WHERE {digits('spamPhoneNo')} <> ''
+)"""
+
 LOOKUP = """lookup AS (
   SELECT country, b.name AS name, b.latitude AS latitude, b.longitude AS longitude, lookup_rows FROM (
     SELECT country,

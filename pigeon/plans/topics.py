@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeon.config import work_dir
 from pigeon.payloads import codec
 from pigeon.functions.phone import digits
 from pigeon.functions.sendtime import hour_start, parse_send_time
 from pigeon.operators.lookups import add_spam_flag, country_lookup, small_side
+from pigeon.operators.replay import replay_dead_letters
 from pigeon.operators.topics import (
     decode_enriched_records,
     parse_raw_records,
@@ -206,3 +208,18 @@ def republished_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     places = [F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("partition", "offset", "timestamp")]
     return copies.select("source", "topic", *places, "copies")
+
+
+def dead_letter_replay(spark: SparkSession, folder: str, pattern: str = RAW_TOPIC, target: str = RAW_TOPIC) -> DataFrame:
+    """Repair what can be repaired among the raw topic's dead letters, and republish it.
+
+    Returns the republished records as the enrichment reads them, with the partition,
+    offset and reason of the dead letters they replace.
+    """
+    run = work_dir(spark, "dead-letter-replay")
+    replay_dead_letters(spark, _raw(spark, folder, pattern), target, f"{run}/published", f"{run}/beyond-repair")
+    again = parse_raw_records(spark.read.parquet(f"{run}/published").select("partition", "offset", "value", F.col("reason").alias("was")))
+    return again.select(
+        "partition", "offset", F.col("was").alias("reason"),
+        "sender", "recipient", parse_send_time("timestamp").alias("sms_timestamp"), "country", "content",
+    )

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pigeon.functions.sendtime import bucket_start, hour_start
 from pigeon.functions.text import has_word, words
-from pigeon.operators.lookups import add_spam_flag
+from pigeon.operators.lookups import add_spam_flag, newly_listed, small_side
 from pigeon.operators.wordcount import count_words
 from pigeon.plans._shared import tables, valid_rows, with_one_row
 
+# Listings after the day of traffic correct that day's counts.
+RELISTED_SINCE = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
+
 
 def _spam_flagged_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
@@ -152,3 +157,17 @@ def word_first_seen(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("frequency").cast("long").alias("frequency"),
         F.sum(F.when(F.col("spam"), F.col("frequency")).otherwise(0)).cast("long").alias("spam_frequency"),
     )
+
+
+def word_count_relisting(spark: SparkSession, folder: str, since: dt.datetime = RELISTED_SINCE) -> DataFrame:
+    """Word occurrences that turn from non-spam to spam by listings later than ``since``.
+
+    One row per word and bucket.  ``streaming.readers.store_relisting`` applies them to
+    stored word counts.
+    """
+    new = small_side(newly_listed(tables(spark, folder).spam_listings, since))
+    rows = valid_rows(spark, folder)
+    occ = rows.join(new, rows["sender_norm"] == new["new_norm"], "left_semi").select(
+        F.explode(words("content")).alias("word"), bucket_start("sms_timestamp").alias("sms_timestamp")
+    )
+    return occ.groupBy("word", "sms_timestamp").agg(F.count(F.lit(1)).alias("moved"))

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the word reports return (see sql_common)."""
 
-from pigeon.plans.sql_common import ROWS, WORDS
+from pigeon.plans.sql_common import LISTINGS, ROWS, WORD_RE, WORDS, lower_full
 
 BATCH_WORD_COUNT = f"""{ROWS}, {WORDS}
 SELECT word, spam, to_timestamp(bucket_s) AS sms_timestamp, CAST(frequency AS INTEGER) AS frequency FROM wc"""
@@ -49,3 +49,13 @@ SELECT word, to_timestamp(min(bucket_s)) AS first_bucket, to_timestamp(max(bucke
        count(DISTINCT bucket_s) AS buckets, sum(frequency) AS frequency,
        sum(CASE WHEN spam THEN frequency ELSE 0 END) AS spam_frequency
 FROM wc GROUP BY word"""
+
+WORD_COUNT_RELISTING = f"""{ROWS}, {LISTINGS},
+new AS (
+  SELECT listed_norm FROM listings GROUP BY ALL
+  HAVING min(listed_at) > TIMESTAMPTZ '2026-05-15 00:00:00+00'
+)
+SELECT word, to_timestamp(bucket_s) AS sms_timestamp, count(*) AS moved
+FROM (SELECT unnest(regexp_extract_all({lower_full('content')}, {WORD_RE})) AS word, bucket_s
+      FROM r SEMI JOIN new ON sender_norm = listed_norm WHERE content IS NOT NULL)
+GROUP BY ALL"""

@@ -61,6 +61,9 @@ WORD_COUNT = T.StructType(
     ]
 )
 
+# How stored word counts are written: no header, values as they are.
+WORD_COUNT_CSV = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # A record of a message topic, with the columns Spark's Kafka source gives.
 TOPIC_RECORD = T.StructType(
     [

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeon.operators.wordcount import sum_partial_counts
-from pigeon.schemas import WORD_COUNT
+from pigeon.schemas import WORD_COUNT, WORD_COUNT_CSV
 
 WORD_COUNT_DDL = "word STRING, spam BOOLEAN, sms_timestamp TIMESTAMP, frequency INT"
 
@@ -22,8 +24,26 @@ def read_word_count_rows(spark: SparkSession, output: str, partial: bool = True)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Word counts of a streaming word-count output, partial rows summed."""
-    return sum_partial_counts(read_word_count_rows(spark, output))
+    """Word counts of a streaming word-count output, partial rows summed.
+
+    A count that corrections have brought to zero is left out.
+    """
+    return sum_partial_counts(read_word_count_rows(spark, output)).where("frequency <> 0")
+
+
+def store_relisting(moved: DataFrame, output: str, since: dt.datetime) -> None:
+    """Apply corrections (word, sms_timestamp, moved) to the word counts stored in ``output``.
+
+    They are stored as further partial rows, taken from the non-spam and added to the
+    spam counts, in a folder of their own.  Running this again for the same ``since``
+    replaces that folder, so nothing is corrected twice.
+    """
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("spam"), F.lit(n).alias("sign")) for s, n in ((False, -1), (True, 1))]))
+    rows = moved.select("word", "sms_timestamp", "moved", sides.alias("side")).select(
+        "word", "side.spam", "sms_timestamp", (F.col("moved") * F.col("side.sign")).cast("int").alias("frequency")
+    )
+    name = since.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    rows.write.mode("overwrite").options(**WORD_COUNT_CSV).csv(f"{output}/batch_id=relisted-{name}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

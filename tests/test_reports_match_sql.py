@@ -33,6 +33,7 @@ CASES = [
     (words.word_spam_log_odds, words_sql.WORD_SPAM_LOG_ODDS),
     (words.word_burst_detection, words_sql.WORD_BURST_DETECTION),
     (words.word_first_seen, words_sql.WORD_FIRST_SEEN),
+    (words.word_count_relisting, words_sql.WORD_COUNT_RELISTING),
     (messages.messages_per_bucket, messages_sql.MESSAGES_PER_BUCKET),
     (messages.spam_share_by_country, messages_sql.SPAM_SHARE_BY_COUNTRY),
     (messages.country_map_points, messages_sql.COUNTRY_MAP_POINTS),
@@ -40,6 +41,7 @@ CASES = [
     (messages.content_length_stats, messages_sql.CONTENT_LENGTH_STATS),
     (messages.unmatched_country_codes, messages_sql.UNMATCHED_COUNTRY_CODES),
     (messages.repeated_content_campaigns, messages_sql.REPEATED_CONTENT_CAMPAIGNS),
+    (messages.spam_flag_at_send_time, messages_sql.SPAM_FLAG_AT_SEND_TIME),
     (senders.sender_activity, senders_sql.SENDER_ACTIVITY),
     (senders.top_senders_per_country, senders_sql.TOP_SENDERS_PER_COUNTRY),
     (senders.bulk_sender_buckets, senders_sql.BULK_SENDER_BUCKETS),
@@ -50,6 +52,7 @@ CASES = [
     (senders.spam_match_rule_diff, senders_sql.SPAM_MATCH_RULE_DIFF),
     (senders.phone_spelling_variants, senders_sql.PHONE_SPELLING_VARIANTS),
     (senders.phone_number_quality, senders_sql.PHONE_NUMBER_QUALITY),
+    (senders.impossible_travel, senders_sql.IMPOSSIBLE_TRAVEL),
     (landed.bad_row_quarantine, landed_sql.BAD_ROW_QUARANTINE),
     (landed.file_ingest_summary, landed_sql.FILE_INGEST_SUMMARY),
     (landed.content_quality_by_file, landed_sql.CONTENT_QUALITY_BY_FILE),
