@@ -88,20 +88,21 @@ def streaming_word_count(spark: SparkSession, folder: str, pattern: str = jobs.E
 def streaming_word_count_final(
     spark: SparkSession, folder: str, pattern: str = jobs.ENRICHED_TOPIC, watermark: str = "10 minutes"
 ) -> DataFrame:
-    """Watermarked word counts: one final row per key once its bucket closes.
-
-    Messages dated ahead of their publish time are counted in a folder of their own.
-    """
+    """Word counts held back: one final row per key once its bucket is closed."""
     run = work_dir(spark, "word-count-final")
-    _wait(jobs.start_ahead_word_count(
-        _enriched_stream(spark, folder, pattern), f"{run}/ahead", f"{run}/ahead-checkpoint", None
-    ))
     _wait(jobs.start_final_word_count(
         _enriched_stream(spark, folder, pattern), f"{run}/out", f"{run}/checkpoint", watermark, None
     ))
     return read_word_count_rows(spark, f"{run}/out", partial=False)
 
 
+def streaming_retry_removal(spark: SparkSession, folder: str, pattern: str = jobs.RAW_TOPIC, delay: int = 900) -> DataFrame:
+    """The raw topic without producer retries, so that no message is counted twice."""
+    run = work_dir(spark, "retry-removal")
+    _wait(jobs.start_retry_removal(_raw_stream(spark, folder, pattern), FolderSink(f"{run}/topic"), f"{run}/checkpoint", delay, None))
+    return spark.read.parquet(f"{run}/topic")
+
+
 def enriched_warehouse_load(spark: SparkSession, folder: str, pattern: str = jobs.ENRICHED_TOPIC) -> DataFrame:
     """Enriched topic -> message table partitioned by send date (plus dead letters)."""
     run = work_dir(spark, "warehouse")

@@ -55,34 +55,28 @@ def test_send_times_beyond_any_year_are_set_aside(spark):
     assert found[0]["sms_timestamp"] is None
 
 
-def test_a_message_from_the_future_does_not_close_the_buckets(spark, scratch):
+def final_counts(spark, scratch, messages):
+    """Words of the final output after a run for each message (published, sent), in minutes."""
     now = dt.datetime(2026, 5, 14, 12, tzinfo=dt.timezone.utc)
-    sent = [dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)] + [now + dt.timedelta(minutes=20 * i) for i in range(4)]
-    for i, time in enumerate(sent):
-        row = (None, sms(int(time.timestamp()), f"word{i}"), "sms-enriched", 0, i, now + dt.timedelta(minutes=20 * i), 0)
+    for i, (published, sent) in enumerate(messages):
+        at, time = now + dt.timedelta(minutes=published), now + dt.timedelta(minutes=sent)
+        row = (None, sms(int(time.timestamp()), f"word{i}"), "sms-enriched", 0, i, at, 0)
         spark.createDataFrame([row], TOPIC).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
         stream = read_topic_table_stream(spark, f"{scratch}/topic", "sms-enriched")
-        jobs.start_final_word_count(stream, f"{scratch}/final", f"{scratch}/c1", interval=None).awaitTermination()
-        jobs.start_ahead_word_count(stream, f"{scratch}/ahead", f"{scratch}/c2", None).awaitTermination()
-    read = lambda folder: {r[0] for r in spark.read.option("recursiveFileLookup", "true").csv(folder).collect()}
-    assert {"word1", "word2"} <= read(f"{scratch}/final")
-    assert read(f"{scratch}/ahead") == {"word0"}
+        jobs.start_final_word_count(stream, f"{scratch}/final", f"{scratch}/c1", "10 minutes", None).awaitTermination()
+    return sorted(r[0] for r in spark.read.csv(f"{scratch}/final").collect())
+
+
+def test_a_message_from_the_future_does_not_close_the_buckets(spark, scratch):
+    century = 75 * 365 * 24 * 60
+    assert final_counts(spark, scratch, [(0, century), (0, 0), (20, 20), (40, 40), (60, 60)]) == ["word1", "word2", "word3"]
 
 
 @pytest.mark.parametrize("minutes", [50, 9])
 def test_a_message_dated_ahead_takes_no_delay_from_the_others(spark, scratch, minutes):
-    now = dt.datetime(2026, 5, 14, 12, tzinfo=dt.timezone.utc)
-    # Minutes of publishing and sending: the second message arrives within the watermark's ten minutes.
-    for i, (published, sent) in enumerate([(0, minutes), (1, -8), (90, 90), (91, 91)]):
-        at, time = now + dt.timedelta(minutes=published), now + dt.timedelta(minutes=sent)
-        row = (None, sms(int(time.timestamp()), f"word{i}"), "sms-enriched", 0, i, at, 0)
-        spark.createDataFrame([row], TOPIC).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
-        stream = read_topic_table_stream(spark, f"{scratch}/topic", "sms-enriched")
-        jobs.start_final_word_count(stream, f"{scratch}/final", f"{scratch}/c1", "10 minutes", None).awaitTermination()
-        jobs.start_ahead_word_count(stream, f"{scratch}/ahead", f"{scratch}/c2", None).awaitTermination()
-    read = lambda folder: [r[0] for r in spark.read.option("recursiveFileLookup", "true").csv(folder).collect()]
-    assert read(f"{scratch}/final") == ["word1"]
-    assert read(f"{scratch}/ahead") == ["word0"]
+    # The second message arrives within the delay of ten minutes, the last but one too late.
+    found = final_counts(spark, scratch, [(0, minutes), (1, -8), (90, 90), (91, 40), (92, 91)])
+    assert found == ["word0", "word1"]
 
 
 def test_numbers_whose_partner_has_no_digits_are_vertices(spark, scratch):

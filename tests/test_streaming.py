@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -86,6 +87,53 @@ def test_final_word_count_holds_buckets_until_the_watermark(spark, scratch):
     assert not any(w == "flush" for w, _ in got)
 
 
+def test_final_counts_equal_the_batch_counts_of_closed_buckets(spark, small_dir, scratch):
+    segs = segments(spark, f"{small_dir}/enriched_topic.parquet", f"{scratch}/segs", parts=2)
+    for s in segs:
+        copy_into(spark, s, f"{scratch}/topic")
+        # A delay of a day: nothing is late, and what the day holds stays open.
+        stream = read_topic_table_stream(spark, f"{scratch}/topic", "sms-enriched")
+        jobs.start_final_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt", "1 day", None).awaitTermination()
+    flush = spark.read.parquet(segs[0]).where("topic = 'sms-enriched' and value is not null").limit(1)
+    flush = flush.withColumn("timestamp", F.col("timestamp") + F.expr("interval 3 days"))
+    flush.write.mode("append").parquet(f"{scratch}/topic")
+    stream = read_topic_table_stream(spark, f"{scratch}/topic", "sms-enriched")
+    jobs.start_final_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt", "1 day", None).awaitTermination()
+    stored = spark.read.parquet(f"{small_dir}/enriched_topic.parquet").where(F.col("topic") == "sms-enriched")
+    # The record that moves time on belongs to a bucket still open, so it is counted once more.
+    day = lambda df: df.where(F.to_date("sms_timestamp") == "2026-05-14")
+    want = rows_of(day(count_words(good_enriched_records(stored.unionByName(flush)))))
+    got = rows_of(day(read_word_count_rows(spark, f"{scratch}/out", partial=False)))
+    assert got == want and len({r[:3] for r in got}) == len(got)
+
+
+def test_retries_are_removed_across_batches_and_restarts(spark, scratch):
+    from pigeon.schemas import TOPIC_RECORD
+
+    rng, at = random.Random(6), dt.datetime(2026, 5, 14, tzinfo=dt.timezone.utc)
+    rows, time = [], 0
+    for i in range(600):
+        time += rng.choice([0, 0, 20, 90])
+        value = rng.choice([None, *[bytearray([v]) for v in range(25)]])
+        rows.append((None, value, rng.choice(["sms-raw", "sms-raw-x"]), rng.randrange(3), i, at + dt.timedelta(seconds=time), 0))
+    want, last = [], {}
+    for row in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
+        key = (row[2], bytes(row[1])) if row[1] is not None else row[4]
+        if key not in last or (row[5] - last[key]).total_seconds() > 900:
+            want.append((row[2], row[3], row[4]))
+        last[key] = row[5]
+    ordered = sorted(rows, key=lambda r: (r[5], r[3], r[4]))
+    for part in (ordered[:250], ordered[250:251], ordered[251:]):
+        rng.shuffle(part)
+        spark.createDataFrame(part, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = read_topic_table_stream(spark, f"{scratch}/topic", "sms-raw.*")
+        jobs.start_retry_removal(stream, FolderSink(f"{scratch}/out"), f"{scratch}/ckpt", 900, None).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert sorted(tuple(r) for r in got.select("topic", "partition", "offset").collect()) == sorted(want)
+    stored = {r[4]: (r[5], r[1]) for r in rows}
+    assert all(stored[r.offset] == (r.timestamp.astimezone(dt.timezone.utc), r.value) for r in got.collect())
+
+
 def test_streaming_enrichment_publishes_the_batch_result(spark, small_dir, scratch):
     segs = segments(spark, f"{small_dir}/raw_topic.parquet", f"{scratch}/segs", parts=2)
     src = f"{scratch}/topic"
