@@ -39,7 +39,7 @@ def _count_until_closed(key, frames, state):
         yield pd.DataFrame({"word": list(counts), "spam": spam, "bucket": bucket, "frequency": list(counts.values())})
 
 
-def final_word_counts(messages: DataFrame, delay: str = "10 minutes", parts: int = 16) -> DataFrame:
+def final_word_counts(messages: DataFrame, delay: str = "10 minutes", parts: int = 4) -> DataFrame:
     """One final row (word, spam, sms_timestamp, frequency) per word of each five-minute bucket.
 
     ``messages`` is a stream with its publish time in ``timestamp``.  A bucket is closed once
