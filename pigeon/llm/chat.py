@@ -95,7 +95,7 @@ def block_costs(roles: list[int]) -> list[list[float]]:
 
 
 def _summed(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["turn", "tie"])
+    rows = rows.sort_values(["turn", "tie"], na_position="first")
     table = block_costs(rows["role"].tolist())
     return pd.DataFrame({"conv": rows["conv"].iloc[:1], "block": rows["block"].iloc[:1], "costs": [[c for line in table for c in line]]})
 

@@ -63,6 +63,14 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return squeeze.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + squeeze.flush()
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a full address, so that a bare path means Spark's own file system everywhere."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{uri.getRawPath()}"
+
+
 def _written(folder: str, file_bytes: int, date: str):
     """Write each shard's records to temporary files and report the files."""
 
@@ -118,6 +126,7 @@ def write_archives(
     one per core, and ``file_bytes`` to 64 MB.  Returns the manifest: name, records
     and bytes of every file.
     """
+    folder = qualified(spark, folder)
     store, root = FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
@@ -224,6 +233,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     Returns page_id, url, payload_bytes and payload_digest (of the full payload,
     also for revisits), record_type, refers_to, and the stored payload on request.
     """
+    folder = qualified(spark, folder)
     store, root = FileSystem.from_uri(folder)
     with store.open_input_stream(f"{root}/{MANIFEST}", compression=None) as stream:
         names = [(f["name"],) for f in json.loads(stream.read())]

@@ -64,6 +64,15 @@ def test_odd_chats(spark):
     assert sorted(r["action"] for r in found) == ["keep", "keep", "relabel", "repeat"]
 
 
+@pytest.mark.parametrize("block", [4096, 3])
+def test_turns_without_a_number_come_first_in_every_block(spark, block):
+    # Made-up turns; the one without a number precedes all others.
+    roles = ["system", "user", "assistant", "user", "assistant", "user", "assistant"]
+    rows = [(1, None, "system", "first", "x", 1), *((1, t, r, f"{t}", "x", 1) for t, r in enumerate(roles[1:]))]
+    found = chat.format_chats(spark, spark.createDataFrame(rows, TURNS), block).collect()
+    assert sum(r["cost"] for r in found) == cheapest([chat.NAMES.index(r) for r in roles]) == 0
+
+
 PAGES = "page_id long, url string, html string, digest string, shard int"
 
 
