@@ -43,7 +43,7 @@ def approx_distinct_words_per_country(spark: SparkSession, folder: str) -> DataF
 
 
 def approx_top_words(
-    spark: SparkSession, folder: str, pattern: str = "sms-enriched", top: int = 20, counters: int = 1000
+    spark: SparkSession, folder: str, pattern: str = "sms-enriched", top: int = 20, counters: int = 999
 ) -> DataFrame:
     """Heavy-hitter words of spam and non-spam enriched messages.
 
