@@ -122,3 +122,82 @@ def without_retries(records: DataFrame, delay: int = 900, parts: int = 64, disor
         )
     )
     return kept.select("topic", "partition", "offset", F.timestamp_micros("micros").alias("timestamp"), "value")
+
+
+def _joined(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    """The frames' rows, with whole numbers for times."""
+    return pd.concat([f for f in frames if len(f)] or frames[:1], ignore_index=True).astype({"micros": "int64"})
+
+
+def _alert_when_overdue(delay: int):
+    """Give out waiting records once no match can come any more; times are in microseconds."""
+    waits = ["message", "micros", "partition", "offset", "sender", "recipient", "sms_timestamp"]
+
+    def run(key, frames, state):
+        now = state.getCurrentWatermarkMs() * 1000
+        columns = state.get if state.exists else [[] for _ in range(len(waits) + 2)]
+        # Records without a message have only told the time.
+        rows = [] if state.hasTimedOut else [f[f["message"].notna()] for f in frames]
+        waiting = _joined([pd.DataFrame(dict(zip(waits, columns))), *[f.loc[f["raw"], waits] for f in rows]])
+        done = _joined([pd.DataFrame(dict(zip(waits, columns[len(waits) :]))), *[f.loc[~f["raw"], waits[:2]] for f in rows]])
+        if len(waiting) and len(done):
+            matched = pd.merge_asof(
+                waiting.sort_values("micros"), done.sort_values("micros").assign(matched=True),
+                on="micros", by="message", direction="forward", tolerance=delay,
+            )
+            waiting = matched[matched["matched"].isna()][waits]
+        overdue = waiting["micros"] + delay < now
+        if overdue.any():
+            yield waiting.loc[overdue, waits[1:]]
+        waiting = waiting[~overdue]
+        # A record still to come can only match what is published after it.
+        done = done[done["micros"] >= now].drop_duplicates()
+        if len(waiting) or len(done):
+            state.update(tuple(frame[c].tolist() for frame, names in ((waiting, waits), (done, waits[:2])) for c in names))
+            ends = waiting["micros"].min() + delay if len(waiting) else done["micros"].max()
+            state.setTimeoutTimestamp(int(ends) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+
+    return run
+
+
+def overdue_messages(
+    raw: DataFrame, enriched: DataFrame, delay: int = 600, parts: int = 64, disorder: str = "0 seconds"
+) -> DataFrame:
+    """Raw messages without an equal enriched message published within ``delay`` seconds after them.
+
+    Both are streams with their publish time in ``timestamp`` and the columns of a
+    message, and a NULL ``sender`` in rows that hold none; ``raw`` also has ``partition``
+    and ``offset``.  Both topics share one clock, the latest publish time on either, so
+    alerts come even if the enrichment publishes nothing at all.  No batch may bring
+    records published more than ``disorder`` before those of an earlier one: set it to
+    how far one topic can be read behind the other.
+    """
+    text = F.to_json(F.struct("sender", "recipient", F.unix_micros("sms_timestamp").alias("time"), "country", "content"))
+    message = F.when(F.col("sender").isNotNull(), F.sha2(text, 256)).alias("message")
+    shared = [message, "timestamp", F.unix_micros("timestamp").alias("micros")]
+    # Whole numbers are never NULL: pandas would make them fractions.
+    sent = raw.select(
+        F.lit(True).alias("raw"), *shared, "partition", "offset", "sender", "recipient",
+        F.coalesce(F.unix_micros("sms_timestamp"), F.lit(0)).alias("sms_timestamp"),
+    )
+    unused = [F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.lit(0).cast("long").alias("sms_timestamp")]
+    both = sent.unionByName(enriched.select(F.lit(False).alias("raw"), *shared, *unused), allowMissingColumns=True)
+    overdue = (
+        both.withWatermark("timestamp", disorder)
+        .withColumn("part", F.pmod(F.xxhash64("message"), F.lit(parts)))
+        .groupBy("part")
+        .applyInPandasWithState(
+            _alert_when_overdue(delay * 1_000_000),
+            "micros long, partition int, offset long, sender string, recipient string, sms_timestamp long",
+            "message array<string>, micros array<long>, partition array<int>, offset array<long>, sender array<string>, "
+            "recipient array<string>, sms_timestamp array<long>, done array<string>, published array<long>",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    return overdue.select(
+        "partition", "offset", F.timestamp_micros("micros").alias("published_at"), "sender", "recipient",
+        F.timestamp_micros("sms_timestamp").alias("sms_timestamp"),
+    )

@@ -134,6 +134,42 @@ def test_retries_are_removed_across_batches_and_restarts(spark, scratch):
     assert all(stored[r.offset] == (r.timestamp.astimezone(dt.timezone.utc), r.value) for r in got.collect())
 
 
+def test_overdue_messages_are_reported_once_across_restarts(spark, scratch):
+    """Made-up messages, published on the raw topic and, sooner or later, on the enriched one."""
+    from pigeon.payloads import codec
+    from pigeon.schemas import RAW_HEADER, TOPIC_RECORD
+
+    rng, at = random.Random(8), dt.datetime(2026, 5, 14, tzinfo=dt.timezone.utc)
+    sent, done = [], []
+    for i in range(400):
+        text, time = f"m{rng.randrange(40)}", i * 20
+        sent.append((text, time, i))
+        # Nothing is enriched in the last quarter.
+        if rng.random() < 0.6 and i < 300:
+            done.append((text, time + rng.choice([0, 5, 600, 601, 900])))
+    want = {i for text, time, i in sent if not any(t == text and time <= d <= time + 600 for t, d in done)}
+    record = lambda value: [
+        F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        "offset", F.timestamp_seconds(F.lit(int(at.timestamp())) + F.col("time")).alias("timestamp"), F.lit(0).alias("timestampType"),
+    ]
+    message = {"sender": "65", "recipient": "66", "sender_norm": "65", "recipient_norm": "66", "country": "NA", "country_name": "", "latitude": 0.0, "longitude": 0.0, "is_spam": False}
+    got = []
+    for start, end in ((0, 3000), (3000, 3001), (3001, 7000), (7000, 99999)):
+        part = [r for r in sent if start <= r[1] < end] + [(None, 20000, -1)] * (end == 99999)
+        csv = F.concat("text", F.lit(",NA,66,65,15"))
+        raw = spark.createDataFrame(part, "text string, time long, offset long")
+        raw.select(*record(F.when(F.col("text").isNotNull(), codec.encode_envelope(F.lit(RAW_HEADER), csv)))).coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+        out = spark.createDataFrame([(*r, 0) for r in done if start <= r[1] < end], "content string, time long, offset long")
+        out = out.withColumns({k: F.lit(v) for k, v in message.items()} | {k: F.timestamp_seconds(F.lit(15)) for k in ("sms_timestamp", "processed_timestamp")})
+        out.select(*record(codec.encode_sms())).coalesce(1).write.mode("append").parquet(f"{scratch}/done")
+        streams = [read_topic_table_stream(spark, f"{scratch}/{side}", "t") for side in ("raw", "done")]
+        jobs.start_overdue_alerts(*streams, FolderSink(f"{scratch}/out"), f"{scratch}/ckpt", disorder="0 seconds", interval=None).awaitTermination()
+        got.append({r.offset for r in spark.read.schema("offset long").parquet(f"{scratch}/out").collect()})
+    alerts = spark.read.parquet(f"{scratch}/out").select("offset", F.unix_seconds("published_at"), "sender", F.unix_seconds("sms_timestamp")).collect()
+    assert sorted(map(tuple, alerts)) == sorted((i, int(at.timestamp()) + i * 20, "65", 15) for i in want)
+    assert 0 < len(got[0]) < len(got[2]) < len(want)
+
+
 def test_streaming_enrichment_publishes_the_batch_result(spark, small_dir, scratch):
     segs = segments(spark, f"{small_dir}/raw_topic.parquet", f"{scratch}/segs", parts=2)
     src = f"{scratch}/topic"
