@@ -191,3 +191,27 @@ def spam_flag_at_send_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each message flagged by the spam list as it stood when the message was sent."""
     flagged = add_listing_at(messages(spark, folder, with_spam=False), tables(spark, folder).spam_listings)
     return flagged.select("source_file", "record_no", "sender_norm", "sms_timestamp", "listed_at", "is_spam")
+
+
+def country_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages from each country to each recipient's home country, NULL where unknown.
+
+    A number's home is the country that it sends from most often, ties going to the
+    first by code point.  Messages are added up per recipient and country before they
+    meet the homes, so a busy recipient brings a few hundred rows.
+    """
+    codes = small_side(tables(spark, folder).countries.select(F.col("country").alias("known")).distinct())
+    sent = messages(spark, folder).join(codes, F.col("country") == F.col("known"), "left")
+    counts = [F.sum("messages").alias("messages"), F.sum("spam_messages").alias("spam_messages")]
+    homes = (
+        sent.where((F.length("sender_norm") > 0) & F.col("known").isNotNull())
+        .groupBy(F.col("sender_norm").alias("number"), "known")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .groupBy("number")
+        .agg(F.min(F.struct(-F.col("times"), "known"))["known"].alias("to_country"))
+    )
+    received = sent.groupBy("recipient_norm", F.col("known").alias("from_country")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("is_spam").alias("spam_messages")
+    )
+    flows = received.join(homes, F.col("recipient_norm") == F.col("number"), "left")
+    return flows.groupBy("from_country", "to_country").agg(*counts)

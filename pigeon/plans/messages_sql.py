@@ -52,3 +52,18 @@ SELECT source_file, record_no, sender_norm, to_timestamp(secs) AS sms_timestamp,
        max(listed_at) AS listed_at, max(listed_at) IS NOT NULL AS is_spam
 FROM m LEFT JOIN listings ON listed_norm = sender_norm AND listed_at <= to_timestamp(secs)
 GROUP BY source_file, record_no, sender_norm, secs"""
+
+
+COUNTRY_FLOWS = f"""{MESSAGES},
+k AS (
+  SELECT sender_norm, recipient_norm, is_spam,
+         CASE WHEN country IN (SELECT country FROM countries) THEN country END AS known
+  FROM m
+),
+homes AS (
+  SELECT sender_norm AS number, known AS to_country
+  FROM k WHERE sender_norm <> '' AND known IS NOT NULL GROUP BY sender_norm, known
+  QUALIFY row_number() OVER (PARTITION BY sender_norm ORDER BY count(*) DESC, known) = 1
+)
+SELECT known AS from_country, to_country, count(*) AS messages, count_if(is_spam) AS spam_messages
+FROM k LEFT JOIN homes ON recipient_norm = number GROUP BY ALL"""

@@ -11,7 +11,8 @@ from pigeon.functions.sendtime import bucket_start, hour_start
 from pigeon.functions.text import has_word, words
 from pigeon.operators.lookups import add_spam_flag, newly_listed, small_side
 from pigeon.operators.wordcount import count_words
-from pigeon.plans._shared import tables, valid_rows, with_one_row
+from pigeon.operators.wordsets import telling_word_sets
+from pigeon.plans._shared import messages, tables, valid_rows, with_one_row
 
 # Listings after the day of traffic correct that day's counts.
 RELISTED_SINCE = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
@@ -171,3 +172,12 @@ def word_count_relisting(spark: SparkSession, folder: str, since: dt.datetime =
         F.explode(words("content")).alias("word"), bucket_start("sms_timestamp").alias("sms_timestamp")
     )
     return occ.groupBy("word", "sms_timestamp").agg(F.count(F.lit(1)).alias("moved"))
+
+
+def spam_filter_rules(spark: SparkSession, folder: str, min_share: float = 0.01, min_precision: float = 0.75) -> DataFrame:
+    """Filter rules for gateways: the smallest sets of up to three words that give spam away."""
+    found = telling_word_sets(spark, messages(spark, folder), "is_spam", min_share, min_precision)
+    return found.select(
+        F.array_join("words", " ").alias("words"), "messages", F.col("marked_messages").alias("spam_messages"),
+        F.col("share").alias("spam_share"), "precision",
+    )

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the word reports return (see sql_common)."""
 
-from pigeon.plans.sql_common import LISTINGS, ROWS, WORD_RE, WORDS, lower_full
+from pigeon.plans.sql_common import LISTINGS, MESSAGES, ROWS, WORD_RE, WORDS, lower_full
 
 BATCH_WORD_COUNT = f"""{ROWS}, {WORDS}
 SELECT word, spam, to_timestamp(bucket_s) AS sms_timestamp, CAST(frequency AS INTEGER) AS frequency FROM wc"""
@@ -59,3 +59,30 @@ SELECT word, to_timestamp(bucket_s) AS sms_timestamp, count(*) AS moved
 FROM (SELECT unnest(regexp_extract_all({lower_full('content')}, {WORD_RE})) AS word, bucket_s
       FROM r SEMI JOIN new ON sender_norm = listed_norm WHERE content IS NOT NULL)
 GROUP BY ALL"""
+
+
+# Every set of up to three words is counted in every message, then rated.
+SPAM_FILTER_RULES = f"""{MESSAGES},
+held AS (
+  SELECT row_number() OVER () AS id, is_spam,
+         list_distinct(coalesce(regexp_extract_all({lower_full('content')}, {WORD_RE}), [])) AS words
+  FROM m
+),
+total AS (SELECT count_if(is_spam) AS spam FROM held),
+one AS (SELECT id, is_spam, unnest(words) AS w FROM held),
+usual AS (SELECT w FROM one, total GROUP BY w, spam HAVING count_if(is_spam) >= 0.01 * spam),
+word AS (SELECT * FROM one SEMI JOIN usual USING (w)),
+sets AS (
+  SELECT [w] AS words, is_spam FROM word
+  UNION ALL SELECT [a.w, b.w], a.is_spam FROM word a JOIN word b ON a.id = b.id AND a.w < b.w
+  UNION ALL SELECT [a.w, b.w, c.w], a.is_spam FROM word a JOIN word b ON a.id = b.id AND a.w < b.w
+            JOIN word c ON b.id = c.id AND b.w < c.w
+),
+rated AS (
+  SELECT words, count(*) AS messages, count_if(is_spam) AS spam_messages,
+         count_if(is_spam) / any_value(spam) AS spam_share, count_if(is_spam) / count(*) AS precision
+  FROM sets, total GROUP BY words
+),
+telling AS (SELECT * FROM rated WHERE spam_share >= 0.01 AND precision >= 0.75)
+SELECT array_to_string(words, ' ') AS words, messages, spam_messages, spam_share, precision FROM telling g
+WHERE NOT EXISTS (SELECT 1 FROM telling s WHERE len(s.words) < len(g.words) AND list_has_all(g.words, s.words))"""

@@ -17,6 +17,7 @@ from pigeon.operators.wordcount import count_words
 from pigeon.payloads import codec
 from pigeon.plans import words
 from pigeon.schemas import WORD_COUNT_CSV
+from pigeon.streaming.erasure import erase_numbers, erased_word_counts
 from pigeon.streaming.readers import read_word_counts, store_relisting
 from tests.conftest import rows_of
 
@@ -80,6 +81,27 @@ def test_corrected_counts_equal_a_full_recount(spark, small_dir, scratch):
         assert rows_of(read_word_counts(spark, stored)) == want
 
 
+def test_erased_messages_leave_store_and_counts_once(spark, odd_dir, scratch):
+    raw, spam = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("sms_raw", "spam_numbers"))
+    counted = lambda records: count_words(add_spam_flag(handle_bad_rows(normalise(records), "drop"), spam))
+    counts = f"{scratch}/counts"
+    counted(raw).write.options(**WORD_COUNT_CSV).csv(f"{counts}/batch_id=0")
+    before = {r[:3]: r[3] for r in rows_of(read_word_counts(spark, counts))}
+    numbers = normalise(raw).where("sender_norm like '%7'").select(F.col("sender_norm").alias("number"))
+    numbers = spark.createDataFrame(numbers.distinct().collect() + [("",), (None,)], numbers.schema)
+    asked = {r[0] for r in numbers.collect()} - {"", None}
+    folders = [f"{odd_dir}/sms_raw.parquet", f"{scratch}/kept", f"{scratch}/kept-again"]
+    for stored, kept in zip(folders, folders[1:]):
+        erase_numbers(spark, stored, kept, counts, numbers, spam, "7")
+        left = spark.read.parquet(kept)
+        want = [r for r in normalise(raw).collect() if not {r["sender_norm"], r["recipient_norm"]} & asked]
+        assert left.count() == len(want) < raw.count() and left.columns == raw.columns
+        assert rows_of(read_word_counts(spark, counts)) == rows_of(counted(left))
+    after = {r[:3]: r[3] for r in rows_of(read_word_counts(spark, counts))}
+    changed = {(*k, n - after.get(k, 0), after.get(k, 0)) for k, n in before.items() if n != after.get(k, 0)}
+    assert set(rows_of(erased_word_counts(spark, counts, "7"))) == changed != set()
+
+
 def test_sides_are_compared_by_occurrences(spark):
     side = lambda rows: spark.createDataFrame(rows, "a string, b int")
     left = side([("x", 1)] * 3 + [("y", None)] * 2 + [("z", 1)])

@@ -34,7 +34,9 @@ CASES = [
     (words.word_burst_detection, words_sql.WORD_BURST_DETECTION),
     (words.word_first_seen, words_sql.WORD_FIRST_SEEN),
     (words.word_count_relisting, words_sql.WORD_COUNT_RELISTING),
+    (words.spam_filter_rules, words_sql.SPAM_FILTER_RULES),
     (messages.messages_per_bucket, messages_sql.MESSAGES_PER_BUCKET),
+    (messages.country_flows, messages_sql.COUNTRY_FLOWS),
     (messages.spam_share_by_country, messages_sql.SPAM_SHARE_BY_COUNTRY),
     (messages.country_map_points, messages_sql.COUNTRY_MAP_POINTS),
     (messages.busiest_bucket_per_country, messages_sql.BUSIEST_BUCKET_PER_COUNTRY),
