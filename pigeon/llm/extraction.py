@@ -15,17 +15,22 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-_HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|textarea|select|datalist|audio|video|canvas"
+_HIDDEN = (
+    "script|style|noscript|template|title|svg|annotation-xml|annotation|iframe|object|textarea|select|datalist|audio|video|canvas"
+)
+# What stands in a tag after its name.  A quote that never closes is an ordinary character.
+# Possessive quantifiers never go back, so a page is read once, however broken it is.
+_INSIDE = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s/>]){_INSIDE}>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_INSIDE})(>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -122,6 +127,7 @@ def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space and references resolved."""
     # Open elements: tag, number, inside content, innermost boilerplate mark.
     tree = [("", 0, False, 0)]
+    names_open = Counter()
     marks = [(0, BY_TAG)]
     out: list[Block] = []
     parts: list[str] = []
@@ -142,6 +148,9 @@ def blocks(page: str) -> list[Block]:
         linked, link_from = 0, None if link_from is None else 0
 
     for match in _MARKUP.finditer(page):
+        if match[5] == "":
+            # This tag never ends, so what is left is text.
+            break
         if match.start() > at:
             parts.append(page[at : match.start()])
         at = match.end()
@@ -149,14 +158,16 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCKS:
             end_block()
             if match[2]:
-                for depth in range(len(tree) - 1, 0, -1):
-                    if tree[depth][0] == tag:
-                        del tree[depth:]
+                # Elements left open inside this one end with it.
+                while names_open[tag]:
+                    closed = tree.pop()[0]
+                    names_open[closed] -= 1
+                    if closed == tag:
                         break
                 continue
             # A block ends an open paragraph, and a list item the item before it.
             if tree[-1][0] == "p" or tag in ("li", "dt", "dd", "tr", "td", "th") and tree[-1][0] == tag:
-                tree.pop()
+                names_open[tree.pop()[0]] -= 1
             if tag in EMPTY:
                 continue
             _, _, content, mark = tree[-1]
@@ -175,6 +186,7 @@ def blocks(page: str) -> list[Block]:
                 mark = 0
             opened += 1
             tree.append((tag, opened, content, mark))
+            names_open[tag] += 1
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":

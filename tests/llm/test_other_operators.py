@@ -6,6 +6,7 @@ import itertools
 import json
 import math
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -148,6 +149,31 @@ def test_main_text_of_pages(spark):
     assert extraction.main_text(deep) == ""
 
 
+def test_formulas_stay_and_unfinished_markup_ends_the_page():
+    prose = "We looked at many circles on a plane, and for each of them we found that "
+    formula = "<math><semantics><mi>a</mi><mo>=</mo><mi>b</mi><annotation encoding='tex'>a = b</annotation></semantics></math>"
+    kept = f"{prose}a=b, which came as no surprise to us."
+    page = f"<article><p>{prose}{formula}, which came as no surprise to us."
+    assert extraction.main_text(page) == kept
+    assert extraction.main_text(f"<select-menu>{page}</select-menu>") == kept
+    for end in ("<script>var a = 1;", "<!-- a note", "<!note", "<style media='all'>p {}"):
+        assert extraction.main_text(page + end) == kept
+    assert extraction.main_text(f"{page} Also, 1 <b and c") == f"{kept} Also, 1 <b and c"
+    assert extraction.main_text(f"<p class='x>{prose}") == extraction.main_text(f"<p>{prose}")
+
+
+def test_broken_markup_takes_time_in_proportion():
+    def seconds(page):
+        start = time.perf_counter()
+        extraction.main_text(page)
+        return time.perf_counter() - start
+
+    for piece in ("<a ", "<a y='>' ", '<a x="', "<!x ", "<script></script ", "<!--"):
+        assert seconds(piece * 200_000) < 40 * seconds(piece * 20_000) + 0.5
+    nested = lambda n: "<div>" * n + "</p>" * n
+    assert seconds(nested(100_000)) < 40 * seconds(nested(10_000)) + 0.5
+
+
 def test_main_text_inside_wrappers():
     prose = "A paragraph of some length that reads like the text of an article, with commas, and goes on for a while, as the paragraphs of articles do."
     body = f"<nav><a href=/>Home</a></nav><h1>Fish</h1><p>{prose}<p>{prose}<aside><p>{prose}</aside><div class=footer>{prose}</div>"
