@@ -53,15 +53,19 @@ def telling_word_sets(
 
 
 def _single_words(held: DataFrame) -> DataFrame:
-    return held.select("*", F.explode("held").alias("word")).withColumn("words", F.array("word")).drop("word")
+    """Each word of each message as a set of its own, with its place ``at`` in ``held``."""
+    found = held.select("*", F.posexplode("held").alias("before", "word"))
+    return found.select("held", "messages", "marked_messages", F.array("word").alias("words"), (F.col("before") + 1).alias("at"))
 
 
 def _one_word_more(found: DataFrame, common: DataFrame, size: int) -> DataFrame:
     """Sets found in messages, extended by each later word, if all their parts are in ``common``."""
-    later = F.filter("held", lambda word: word > F.element_at("words", -1))
-    longer = found.join(common, "words", "left_semi").withColumn("next", F.explode(later))
-    longer = longer.withColumn("words", F.concat("words", F.array("next"))).drop("next")
+    later = F.posexplode(F.slice("held", F.col("at") + 1, F.size("held"))).alias("skipped", "next")
+    longer = found.join(common, "words", "left_semi").select("*", later).select(
+        "held", "messages", "marked_messages", F.concat("words", F.array("next")).alias("words"),
+        (F.col("at") + F.col("skipped") + 1).alias("at"),
+    )
     for left_out in range(size):
-        part = F.filter("words", lambda word, i: i != left_out)
+        part = F.concat(F.slice("words", 1, left_out), F.slice("words", left_out + 2, size))
         longer = longer.withColumn("part", part).join(common.withColumnRenamed("words", "part"), "part", "left_semi").drop("part")
     return longer
