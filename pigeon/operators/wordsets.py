@@ -47,6 +47,7 @@ def telling_word_sets(
             if size == 1:
                 usable = rest.agg(F.flatten(F.collect_list("words")).alias("usable"))
                 held = held.crossJoin(F.broadcast(usable)).groupBy(F.array_intersect("held", "usable").alias("held")).agg(*counts)
+                held, _ = materialize(spark, held, "held-common-words")
                 found = _single_words(held)
             found = _one_word_more(found, F.broadcast(rest), size)
     return telling
