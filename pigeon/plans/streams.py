@@ -24,14 +24,14 @@ from pigeon.streaming.readers import read_word_counts, read_word_count_rows
 
 def _raw_stream(spark, folder, pattern):
     return read_topic_table_stream(
-        spark, folder, pattern, file_glob="raw_topic.parquet",
+        spark, folder, pattern, table="raw_topic", file_glob="*",
         min_partitions=spark.sparkContext.defaultParallelism,
     )
 
 
 def _enriched_stream(spark, folder, pattern):
     return read_topic_table_stream(
-        spark, folder, pattern, file_glob="enriched_topic.parquet",
+        spark, folder, pattern, table="enriched_topic", file_glob="*",
         min_partitions=spark.sparkContext.defaultParallelism,
     )
 

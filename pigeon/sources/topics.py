@@ -57,6 +57,7 @@ def read_topic_table_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Stream stored topic records from Parquet files in a folder.
 
@@ -65,10 +66,13 @@ def read_topic_table_stream(
     matches ``pattern`` are kept.  ``min_partitions`` spreads each
     micro-batch round-robin over that many tasks (a few large files would
     otherwise be decoded by a few tasks); Kafka's source does the same with
-    its ``minPartitions`` option.
+    its ``minPartitions`` option.  ``table`` names one table among others in
+    the folder, stored as a single file or as a folder of part files.
     """
     reader = spark.readStream.schema(TOPIC_RECORD).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(folder).where(topic_matches(pattern))
+    # As a glob the path may lead to a file; a plain path has to be a folder.
+    path = f"{folder.rstrip('/')}/{{{table}.parquet}}" if table else folder
+    df = reader.parquet(path).where(topic_matches(pattern))
     return df.repartition(min_partitions) if min_partitions else df

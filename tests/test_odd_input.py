@@ -1,6 +1,7 @@
 """Input that once gave wrong rows in silence: bounds, headers, dates."""
 
 import datetime as dt
+import tempfile
 from collections import defaultdict
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pigeon.operators.graph import connected_components, pagerank
 from pigeon.operators.topics import decode_enriched_records
-from pigeon.plans import network, topics
+from pigeon.plans import network, streams, topics
 from pigeon.sources.files import read_landed_csv
 from pigeon.sources.topics import read_topic_table_stream
 from pigeon.streaming import jobs
@@ -98,3 +99,31 @@ def test_republished_values(spark, small_dir):
     expected = {(s, t, min(c)[1:], max(c)[1:], len(c)) for (s, t, _), c in copies.items() if len(c) > 1}
     found = topics.republished_records(spark, small_dir).collect()
     assert expected and {(r[0], r[1], (r["first_partition"], r["first_offset"]), (r["last_partition"], r["last_offset"]), r["copies"]) for r in found} == expected
+
+
+@pytest.fixture(scope="module")
+def many_files(spark):
+    """Topics stored as folders of several files: two made-up messages and a broken record."""
+    folder = tempfile.mkdtemp(prefix="pigeon-case-")
+    write_tables(spark, folder, {
+        "countries": ([("US", 1.0, 2.0, "United States")], "country string, latitude double, longitude double, name string"),
+        "spam_numbers": ([("15550100",)], "spamPhoneNo string"),
+    })
+    sent = [("15550100", "15550102", "1778760000", "US", "win"), ("15550101", "15550102", "1778760000", "FR", "hello")]
+    at = F.lit(dt.datetime(2026, 5, 14, 12))
+    place = [F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), at.alias("timestamp"), F.lit(0).alias("timestampType")]
+    good = jobs.envelopes(spark.createDataFrame(sent, "sender string, recipient string, timestamp string, country string, content string"))
+    broken = spark.createDataFrame([(b"no envelope", "sms-raw")], "value binary, topic string")
+    raw = good.union(broken).select(F.lit(None).cast("binary").alias("key"), "value", "topic", *place)
+    raw.repartition(3).write.parquet(f"{folder}/raw_topic.parquet")
+    lookups = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("countries", "spam_numbers")]
+    done = jobs.enriched_payloads(spark.read.parquet(f"{folder}/raw_topic.parquet"), *lookups, on_bad="drop")
+    done.select(F.lit(None).cast("binary").alias("key"), "value", "topic", *place).repartition(2).write.parquet(f"{folder}/enriched_topic.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(("query", "column", "values"), [
+    (streams.enriched_warehouse_load, "content", ["hello", "win"]),
+])
+def test_streams_read_topics_stored_as_several_files(spark, many_files, query, column, values):
+    assert sorted(r[column] for r in query(spark, many_files).collect()) == values
