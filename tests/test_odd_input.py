@@ -125,6 +125,7 @@ def many_files(spark):
 @pytest.mark.parametrize(("query", "column", "values"), [
     (streams.enriched_warehouse_load, "content", ["hello", "win"]),
     (streams.streaming_country_volume, "country", ["FR", "US"]),
+    (streams.streaming_raw_dead_letters, "value", [b"no envelope"]),
 ])
 def test_streams_read_topics_stored_as_several_files(spark, many_files, query, column, values):
     assert sorted(r[column] for r in query(spark, many_files).collect()) == values
