@@ -127,6 +127,7 @@ def many_files(spark):
     (streams.streaming_country_volume, "country", ["FR", "US"]),
     (streams.streaming_raw_dead_letters, "value", [b"no envelope"]),
     (streams.streaming_retry_removal, "topic", ["sms-raw"] * 3),
+    (streams.streaming_sender_sessions, "sender_norm", ["15550100", "15550101"]),
 ])
 def test_streams_read_topics_stored_as_several_files(spark, many_files, query, column, values):
     assert sorted(r[column] for r in query(spark, many_files).collect()) == values
