@@ -129,6 +129,7 @@ def many_files(spark):
     (streams.streaming_retry_removal, "topic", ["sms-raw"] * 3),
     (streams.streaming_sender_sessions, "sender_norm", ["15550100", "15550101"]),
     (streams.streaming_sliding_word_count, "word", ["hello", "hello", "win", "win"]),
+    (streams.streaming_sms_enrichment, "content", ["hello", "win"]),
 ])
 def test_streams_read_topics_stored_as_several_files(spark, many_files, query, column, values):
     assert sorted(r[column] for r in query(spark, many_files).collect()) == values
