@@ -131,6 +131,7 @@ def many_files(spark):
     (streams.streaming_sliding_word_count, "word", ["hello", "hello", "win", "win"]),
     (streams.streaming_sms_enrichment, "content", ["hello", "win"]),
     (streams.streaming_spam_alerts, "content", ["win"]),
+    (streams.streaming_word_count, "word", ["hello", "win"]),
 ])
 def test_streams_read_topics_stored_as_several_files(spark, many_files, query, column, values):
     assert sorted(r[column] for r in query(spark, many_files).collect()) == values
