@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeon.config import materialize, release
 from pigeon.functions.sendtime import epoch_seconds_or_null
 from pigeon.operators.topics import TOPIC_KEY, raw_dead_letters
 from pigeon.payloads import codec
@@ -83,8 +84,10 @@ def replay_dead_letters(spark: SparkSession, records: DataFrame, topic: str, pub
     Published rows have the ``value`` and ``topic`` that a topic sink takes, and the key and
     reason of the dead letter they replace.  These keys are also the memory of the job: a
     record that is already in one of the folders isn't written again.
+
+    All records are parsed to find the dead letters, which are written once for both folders.
     """
-    found = repair_dead_letters(records)
+    found, folder = materialize(spark, repair_dead_letters(records), "dead-letters")
     repaired = found.where(F.col("repaired").isNotNull()).select(
         F.lit(topic).alias("topic"), F.col("repaired").alias("value"), F.col("topic").alias("from_topic"), "partition", "offset", "reason"
     )
@@ -93,3 +96,4 @@ def replay_dead_letters(spark: SparkSession, records: DataFrame, topic: str, pub
     for rows, path in ((repaired, published), (lost, beyond_repair)):
         done = _stored(spark, path, rows).select(*key)
         rows.join(done, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    release(spark, folder)

@@ -67,6 +67,19 @@ def test_a_second_replay_publishes_nothing_again(spark, scratch):
     assert offsets == [repaired, [i for i, (_, _, want) in enumerate(LETTERS) if want is False] + [90, 91]]
 
 
+def test_a_replay_reads_every_record_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    records = envelopes(spark)
+    replay_dead_letters(spark, records.mapInArrow(count, records.schema), "sms-raw", f"{scratch}/published", f"{scratch}/beyond")
+    assert seen.value == len(LETTERS) + 2
+
+
 def test_corrected_counts_equal_a_full_recount(spark, small_dir, scratch):
     raw = spark.read.parquet(f"{small_dir}/sms_raw.parquet")
     listings = spark.read.parquet(f"{small_dir}/spam_listings.parquet")
