@@ -61,6 +61,8 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     edges, path = materialize(spark, edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "components")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     before, rows = None, edges.count()
+    if not rows:
+        return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
     while True:
         # About as many rows as an average task gets, with every edge seen from both ends.  A power
         # of two, so that most rounds run the same compiled code.

@@ -5,11 +5,12 @@ three quarters.  The join runs in four steps:
 
 1. Every text becomes its sorted set of shingle hashes.  Texts with equal sets
    collapse to one representative, so exact copies are never paired.
-2. The 32 smallest hashes of a set are its sketch.  Two linked sets share at
-   least a quarter of their sketches; by the prefix rule they then share one of
-   the sketch's rarest hashes.  Documents that share such a hash fall into one
-   candidate cluster.  For sets larger than the sketch the rule can miss a link
-   with a chance below one in a billion, at the lowest similarity.
+2. The 64 smallest hashes of a set are its sketch.  Two linked sets share at
+   least 25 of them; by the prefix rule they then share one of the sketch's
+   rarest hashes.  Documents that share such a hash fall into one candidate
+   cluster.  Texts with only some common passages share too few hashes to count,
+   so they don't chain clusters together.  For sets larger than the sketch the rule
+   can miss a link with a chance below one in a billion, at the lowest similarity.
 3. Each cluster is laid out in tiles by set size, so only sets of compatible
    sizes meet, and a tile never holds more than a fixed amount of hashes.
 4. In a tile, bitmap signatures bound the overlap of two sets from above; pairs
@@ -33,7 +34,9 @@ from pigeon.llm.components import components
 from pigeon.llm.words import shingle_sets, slices
 from pigeon.operators.lookups import small_side
 
-SKETCH = 32
+SKETCH = 64
+# Linked sets share this many sketch hashes, or three quarters of a smaller sketch.
+SHARED = 25
 # A document weighs its shingles plus this in a tile, which bounds their number.
 DOCUMENT_WEIGHT = 512
 TILE_WEIGHT = 4_000_000
@@ -130,12 +133,16 @@ def linked_groups(ids: list[int], sets: list[np.ndarray], percent: int = 75) ->
 
 
 def _settled(percent: int):
-    """Link the sets of each tile; a tile's rows arrive one after another."""
+    """Link the sets of each tile; a tile's rows arrive one after another.
 
-    def links(ids, sets):
+    ``whole`` tells links from a tile that holds its whole cluster.
+    """
+
+    def links(tile, ids, sets):
         found = linked_groups(ids, [np.frombuffer(s, np.uint64) for s in sets], percent)
         a, b = zip(*found) if found else ((), ())
-        return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        whole = pa.array(["/" not in tile] * len(a), pa.bool_())
+        return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "whole": whole})
 
     def run(batches):
         tile, ids, sets = None, [], []
@@ -143,38 +150,36 @@ def _settled(percent: int):
             for place, i, hashes in zip(*(c.to_pylist() for c in batch.columns)):
                 if place != tile:
                     if len(ids) > 1:
-                        yield links(ids, sets)
+                        yield links(tile, ids, sets)
                     tile, ids, sets = place, [], []
                 ids.append(i)
                 sets.append(hashes)
         if len(ids) > 1:
-            yield links(ids, sets)
+            yield links(tile, ids, sets)
 
     return run
 
 
-def _candidate_edges(sets: DataFrame) -> DataFrame:
-    """Star edges between representatives that share a rare sketch hash."""
+def _candidate_edges(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """Star edges between representatives that share one of their rare sketch hashes."""
     postings = sets.select("id", F.size("sketch").alias("len"), F.explode("sketch").alias("hash"))
-    shared = (
-        postings.groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("pivot"))
-        .where("docs > 1")
-    )
+    shared = postings.groupBy("hash").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     met = postings.join(shared, "hash").groupBy("id", "len").agg(
-        F.sort_array(F.collect_list(F.struct("docs", "hash", "pivot"))).alias("met")
+        F.sort_array(F.collect_list(F.struct("docs", "hash"))).alias("met")
+    )
+    # The rarest hashes of the sketch, all but SHARED - 1; those in one set only come first.
+    room = F.size("met") - F.least(F.ceil(F.col("len") * 3 / 4), F.lit(SHARED)) + 1
+    rare, _ = materialize(
+        spark, met.where(room > 0).select("id", F.explode(F.slice("met.hash", 1, room.cast("int"))).alias("hash")), "rare-hashes"
     )
-    # The rarest len - ceil(len / 4) + 1 hashes; those in one set only come first.
-    room = F.col("len") - F.ceil(F.col("len") / 4) + 1 - (F.col("len") - F.size("met"))
-    return met.select(
-        F.col("id").alias("a"), F.explode(F.slice("met", 1, F.greatest(F.lit(0), room).cast("int"))).alias("m")
-    ).select("a", F.col("m.pivot").alias("b"))
+    pivots = rare.groupBy("hash").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    return rare.join(pivots, "hash").select(F.col("id").alias("a"), "b")
 
 
 def _tiles(clusters: DataFrame, percent: int) -> DataFrame:
     """Place the members (id, digest, n, cluster) of each cluster in tiles.
 
-    A cluster that fits is one tile.  A larger one is cut into bands of set
+    A cluster that fits is one tile, named like it.  A larger one is cut into bands of set
     sizes so that linked sets lie in the same or the next band; a tile covers
     two neighbouring bands, and one that is still too large is split into parts
     that meet pairwise.
@@ -191,7 +196,12 @@ def _tiles(clusters: DataFrame, percent: int) -> DataFrame:
         banded.join(parts, ["cluster", "band"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .withColumn("tile", F.concat_ws("/", "cluster", "band", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn(
+            "tile",
+            F.when(F.col("whole") <= TILE_WEIGHT, F.col("cluster").cast("string")).otherwise(
+                F.concat_ws("/", "cluster", "band", F.least("own", "other"), F.greatest("own", "other"))
+            ),
+        )
         .groupBy("id", "digest")
         .agg(F.collect_list("tile").alias("tiles"))
     )
@@ -217,22 +227,26 @@ def near_duplicates(
     sets = sketches.where("n > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
     )
-    clusters = components(spark, _candidate_edges(sets))
+    clusters = components(spark, _candidate_edges(spark, sets))
     members = clusters.unionByName(clusters.select(F.col("component").alias("vertex"), "component").distinct())
     members = members.join(sets.select("id", "digest", "n"), F.col("vertex") == F.col("id")).select(
         "id", "digest", "n", F.col("component").alias("cluster")
     )
     tiles, _ = materialize(spark, _tiles(members, percent), "shingle-tiles")
     tiles = tiles.withColumnRenamed("id", "wanted")
-    links = (
+    links, _ = materialize(
+        spark,
         docs.join(small_side(tiles), F.col("id") == F.col("wanted"))
         .select("id", "text", "digest", "tiles")
         .mapInArrow(_tiled_sets(size), "tile string, id long, hashes binary")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(_settled(percent), "a long, b long")
+        .mapInArrow(_settled(percent), "a long, b long, whole boolean"),
+        "shingle-links",
     )
-    linked = components(spark, links)
+    # Links of a whole cluster already lead to the smallest id; only those of cut ones are still to be joined.
+    linked = links.where("whole").select(F.col("a").alias("vertex"), F.col("b").alias("component")).distinct()
+    linked = linked.unionByName(components(spark, links.where("not whole")))
     named = (
         sets.select("digest", "id")
         .join(linked, F.col("id") == F.col("vertex"), "left")

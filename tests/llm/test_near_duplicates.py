@@ -55,6 +55,18 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile_weight):
     assert found == brute_force(rows)
 
 
+def test_common_passages_chain_no_candidates(spark):
+    """Each made-up text shares one passage with the next; only the last has a near copy."""
+    rng = random.Random(8)
+    passages = [[f"w{rng.randrange(10**6)}" for _ in range(20)] for _ in range(41)]
+    rows = [(i, " ".join(passages[i] + [f"own{i}x{j}" for j in range(120)] + passages[i + 1])) for i in range(40)]
+    rows.append((40, rows[39][1] + " end"))
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(2)
+    sets = docs.mapInArrow(jaccard._sketches(5), "id long, n long, digest binary, sketch array<long>")
+    edges = jaccard._candidate_edges(spark, sets).where("a <> b").distinct()
+    assert [tuple(r) for r in edges.collect()] == [(40, 39)]
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     assert jaccard.near_duplicates(spark, spark.createDataFrame([], COLUMNS)).count() == 0
     rows = [(None, "a b c d e f", "", "", 0), (4, "a b c d e f", "", "", 0), (4, "a b c d e f", "", "", 0), (7, "a b c d e f", "", "", 0)]
