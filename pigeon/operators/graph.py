@@ -120,27 +120,35 @@ def _hub_rows(table: DataFrame, key: str, hubs: DataFrame) -> DataFrame:
     return F.broadcast(table.join(F.broadcast(hubs), table[key] == hubs["_hub"], "left_semi"))
 
 
-def _jump(best: DataFrame, n_vertices: int, parts: int) -> DataFrame:
-    """Move every vertex to its label's label (pointer jumping).
+def _numbered(rounds: _Rounds, vertices: DataFrame) -> DataFrame:
+    """Give every vertex its own number ``id``, in no order of the names.
 
-    Near the end most vertices of a large component share one label, so the
-    lookup join would send them all to one task.  Labels held by more
-    vertices than an average partition (at most ``parts`` of them) are
-    looked up in a broadcast of their own rows; the rest join normally.
+    Rounds move numbers, which take less room than names.
     """
-    hop = best.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
-    counts = best.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > F.lit(n_vertices / parts)).select(F.col("label").alias("_hot"))
-    hot = F.broadcast(hot)
-    hot_hop = F.broadcast(hop.join(hot, hop["_v"] == hot["_hot"], "left_semi"))
-    via_hot = best.join(hot, best["label"] == hot["_hot"], "left_semi").join(
-        hot_hop, F.col("label") == hot_hop["_v"], "left"
-    )
-    via_rest = best.join(hot, best["label"] == hot["_hot"], "left_anti").join(
-        hop, F.col("label") == hop["_v"], "left"
-    )
-    return via_hot.unionByName(via_rest).select(
-        "vertex", F.least("label", F.coalesce("_l", "label")).alias("label")
+    mixed = vertices.sortWithinPartitions(F.xxhash64("vertex"))
+    return rounds.cut(mixed.withColumn("id", F.monotonically_increasing_id()), "names")
+
+
+def _look_up(rounds: _Rounds, df: DataFrame, n: int, key: str, table: DataFrame, table_key: str, value: str) -> DataFrame:
+    """Add ``_found`` to ``n`` rows: the ``value`` of the row of ``table`` with this ``key``, or NULL.
+
+    A hub, or the number that a large component shares, would send its rows to one
+    task.  Keys with more rows than an average partition (at most as many as there
+    are partitions) are looked up in a broadcast of their own rows.
+    """
+    found = table.select(F.col(table_key).alias("_key"), F.col(value).alias("_found"))
+
+    def joined(part, rows):
+        return part.join(rows, part[key] == rows["_key"], "left").drop("_key")
+
+    if n <= rounds.rows_per_bucket:
+        return joined(df, found)
+    df = rounds.cut(df, f"looked-up-{uuid.uuid4().hex[:8]}")
+    counts = df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.broadcast(counts.where(F.col("_n") > n / rounds.parts).select("_hot"))
+    hot_rows = F.broadcast(found.join(hot, found["_key"] == hot["_hot"], "left_semi"))
+    return joined(df.join(hot, df[key] == hot["_hot"], "left_semi"), hot_rows).unionByName(
+        joined(df.join(hot, df[key] == hot["_hot"], "left_anti"), found)
     )
 
 
@@ -150,49 +158,52 @@ def connected_components(
     """Label every vertex with the smallest vertex of its component.
 
     ``edges`` has columns src, dst.  Direction and repetition do not matter.
-    Each round propagates the smallest label across every edge, then lets
-    each vertex jump to its label's label, which halves long chains; the
-    loop stops when no label changes.  Labels are never returned half spread:
-    more than ``max_rounds`` rounds raise an error.  Returns (vertex, component).
+    Each round merges every vertex into its neighbour with the smallest number
+    and keeps the edges between merged vertices once.  Numbers are in random
+    order, so long chains shrink as fast as dense parts, and all rounds together
+    cost little more than the first.  Components are never returned in parts:
+    edges left after ``max_rounds`` rounds raise an error.  Returns (vertex, component).
     """
     rounds = _Rounds(spark, "components", rows_per_bucket)
     pairs = rounds.cut(edges.select("src", "dst").distinct(), "pairs")
-    und = pairs.unionByName(
-        pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    und = rounds.cut(und, "edges")
-    hubs, hub_und, und = _split_hubs(rounds, und, "src", "edges")
-    vertices = pairs.select(F.col("src").alias("vertex")).unionByName(
-        pairs.select(F.col("dst").alias("vertex"))
-    ).distinct()
-    labels = rounds.bucketed(vertices.withColumn("label", F.col("vertex")), "vertex", "labels0")
-    n_vertices = labels.count()
-    for _ in range(max_rounds):
-        hub_labels = _hub_rows(labels, "vertex", hubs)
-        spread = (
-            und.join(labels, und["src"] == labels["vertex"])
-            .select(F.col("dst").alias("vertex"), "label")
-            .unionByName(
-                hub_und.join(hub_labels, hub_und["src"] == hub_labels["vertex"]).select(
-                    F.col("dst").alias("vertex"), "label"
-                )
-            )
-        )
-        best = labels.unionByName(spread).groupBy("vertex").agg(F.min("label").alias("label"))
-        jumped = _jump(best, n_vertices, rounds.parts)
-        jumped = rounds.bucketed(jumped, "vertex", "labels1" if _ % 2 == 0 else "labels0")
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    ends = pairs.select(F.col("src").alias("vertex")).unionByName(pairs.select(F.col("dst").alias("vertex")))
+    names = _numbered(rounds, ends.distinct())
+
+    def renamed(links, n, table, key, value):
+        """Edges between the values found for both ends, once each, and their number."""
+        half = _look_up(rounds, links, n, "src", table, key, value).select(F.col("_found").alias("src"), "dst")
+        whole = _look_up(rounds, half, n, "dst", table, key, value).where(F.col("src") != F.col("_found"))
+        ends = F.least("src", "_found").alias("src"), F.greatest("src", "_found").alias("dst")
+        links = rounds.cut(whole.select(*ends).distinct(), "links")
+        return links, links.count()
+
+    links, n_links = renamed(pairs, pairs.count(), names, "vertex", "id")
+    n, merged = names.count(), []
+    for i in range(max_rounds):
+        if n_links == 0:
             break
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        into = both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("into"))
+        merged.append(rounds.cut(into.select("id", F.least("id", "into").alias("into")), f"merged{i}"))
+        links, n_links = renamed(links, n_links, merged[-1], "id", "into")
     else:
         raise RuntimeError(f"components still change after {max_rounds} rounds; raise max_rounds")
-    return labels.select("vertex", F.col("label").alias("component"))
+    last = names.select("vertex", F.col("id").alias("into"))
+    if merged:
+        # From the last round back, so that each step looks up only the vertices of its round.
+        final = merged[-1]
+        for i, into in reversed(list(enumerate(merged[:-1]))):
+            step = _look_up(rounds, into, into.count(), "into", final, "id", "into")
+            final = step.select("id", F.coalesce("_found", "into").alias("into"))
+            if i % 8 == 0:
+                final = rounds.cut(final, f"final{i}")
+        step = _look_up(rounds, last, n, "into", final, "id", "into")
+        last = rounds.cut(step.select("vertex", F.coalesce("_found", "into").alias("into")), "last")
+    smallest = last.groupBy("into").agg(F.min("vertex").alias("component"))
+    return rounds.cut(
+        _look_up(rounds, last, n, "into", smallest, "into", "component").select("vertex", F.col("_found").alias("component")),
+        "components",
+    )
 
 
 def reach_within(
