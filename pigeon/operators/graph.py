@@ -269,22 +269,24 @@ def pagerank(
     """
     rounds = _Rounds(spark, "pagerank", rows_per_bucket)
     w = rounds.cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "weights")
-    out = w.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = rounds.cut(
-        w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "edges"
+    names = w.select(F.col("src").alias("vertex"), F.col("weight").alias("out")).unionByName(
+        w.select(F.col("dst").alias("vertex"), F.lit(None).cast("double").alias("out"))
     )
-    hubs, hub_norm, norm = _split_hubs(rounds, norm, "src", "edges")
-    vertices = w.select(F.col("src").alias("vertex")).unionByName(w.select(F.col("dst").alias("vertex")))
-    vertices = (vertices.union(alone) if alone is not None else vertices).distinct()
-    senders = out.select(F.col("src").alias("vertex"), F.lit(False).alias("dangling"))
-    vertices = rounds.bucketed(
-        vertices.join(senders, "vertex", "left").select(
-            "vertex", F.coalesce("dangling", F.lit(True)).alias("dangling")
+    if alone is not None:
+        names = names.union(alone.select("*", F.lit(None).cast("double")))
+    names = _numbered(rounds, names.groupBy("vertex").agg(F.sum("out").alias("out")))
+    n = names.count()
+    n_edges = w.count()
+    half = _look_up(rounds, w, n_edges, "dst", names, "vertex", "id").select("src", F.col("_found").alias("dst"), "weight")
+    senders = names.select("vertex", F.struct("id", "out").alias("sender"))
+    norm = rounds.cut(
+        _look_up(rounds, half, n_edges, "src", senders, "vertex", "sender").select(
+            F.col("_found.id").alias("src"), "dst", (F.col("weight") / F.col("_found.out")).alias("p")
         ),
-        "vertex",
-        "vertices",
+        "edges",
     )
-    n = vertices.count()
+    hubs, hub_norm, norm = _split_hubs(rounds, norm, "src", "edges")
+    vertices = rounds.bucketed(names.select(F.col("id").alias("vertex"), F.col("out").isNull().alias("dangling")), "vertex", "vertices")
     ranks = rounds.bucketed(vertices.withColumn("score", F.lit(1.0 / max(1, n))), "vertex", "ranks0")
     for i in range(1, max_rounds + 1):
         mass = ranks.agg(
@@ -325,4 +327,4 @@ def pagerank(
                 break
     else:
         raise RuntimeError(f"ranks still change after {max_rounds} rounds; raise max_rounds or tol")
-    return ranks.select("vertex", "score")
+    return names.select("vertex", "id").join(ranks.select(F.col("vertex").alias("id"), "score"), "id").select("vertex", "score")
