enrichment_reconciliation: parse each raw record once

Symptom: reading the raw topic took most of the query's CPU time, although a record is one line of CSV.
Evidence: the filter on bad records held 21 copies of the CSV parsing, since the optimizer moves filters below plain columns and repeats their expressions there. On 1.2 million rows read, the query took 3884 JVM, 467 Python and 61 GC seconds per input GB.
Fix: the parsed record is the output of a one-row explode, which filters on its fields cannot pass. All readers of raw envelopes use this. The rows returned are the same.
Effect: at 1 GB of input CPU 2361 -> 631 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 109 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 12666 -> 2934 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.43 GB, longest task 297 -> 72 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2319 -> 689 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 116 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -70,8 +70,7 @@ def parse_records(
     (a wanted name is not in the header, exact case) or 'short_record'
     (fewer fields than header names).  Fields are NULL for a bad record;
     an empty field is an empty string.  The header names and the parsed
-    fields are computed once per row, in their own projection, and then
-    looked up by position.
+    fields are computed once per row and then looked up by position.
     """
     step = df.withColumns(
         {
@@ -89,10 +88,12 @@ def parse_records(
         .when(F.size("_fields") < F.size("_names"), F.lit("short_record"))
     )
     step = step.withColumn(error, err)
-    out = step.withColumns(
-        {f: F.when(F.col(error).isNull(), F.element_at("_fields", F.col(f"_pos_{f}"))) for f in fields}
-    )
-    return out.drop("_names", "_fields", *[f"_pos_{f}" for f in fields])
+    values = [F.when(F.col(error).isNull(), F.element_at("_fields", F.col(f"_pos_{f}"))).alias(f) for f in fields]
+    # Exploding one record gives one row.  With plain columns, the optimizer would copy the
+    # parsing into every later filter, once for each mention of a field.
+    step = step.withColumn("_record", F.explode(F.array(F.struct(F.col(error), *values))))
+    out = step.withColumns({c: F.col("_record")[c] for c in [error, *fields]})
+    return out.drop("_names", "_fields", "_record", *[f"_pos_{f}" for f in fields])
 
 
 def csv_field(c: Column) -> Column:

@@ -8,6 +8,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from pigeon.operators.topics import raw_record_reason
 from pigeon.payloads import codec
 from pigeon.payloads.envelope import csv_record, parse_records
 from pigeon.schemas import RAW_FIELDS
@@ -61,6 +62,16 @@ def test_envelope_records_parse_like_rfc4180(spark):
     assert got == want
 
 
+def test_filters_on_parsed_fields_do_not_parse_again(spark):
+    # Made-up records, with texts that are NULL or repeated.
+    rows = [(HEADER, "hi,NA,80-1,80-2,15"), (HEADER, "hi,NA,80-1,80-2,15"), (HEADER, None), (None, "a,b,c,d,15"), (HEADER, ",,,,x")]
+    df = spark.createDataFrame(rows, ENVELOPE_DDL).withColumn("ok", F.lit(True))
+    good = parse_records(df, "schema", "content", "ok").where(raw_record_reason().isNull() & (F.length("sender") > 0))
+    assert [tuple(r[f] for f in RAW_FIELDS) for r in good.collect()] == [("hi", "NA", "80-1", "80-2", "15")] * 2
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_bad_envelopes_are_undecodable(spark):
     df = spark.createDataFrame(
         [(None,), (bytearray(b"\xff\xfe\x9f"),), (bytearray(b"\x0a\x2a\x63"),)], "value binary"
