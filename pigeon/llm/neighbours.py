op10_nearest_neighbours: compare queries with a tile in blocks

Symptom: nearly all CPU time went into Python, in the stage that searches the tiles.
Evidence: each query was estimated alone, with many short array operations, and then copied the vectors within its error bound to compare them exactly, over 90 % of a tile at 64 dimensions. On 51,282 vectors that took 1745 Python seconds per input GB, of 1925 CPU seconds in all.
Fix: a tile takes 16 queries at a time, so the bit counts and the exact comparison run once for all of them. Codes, bounds and the order of ties are as before; ids and scores came out identical on stored, repeated and extreme vectors.
Effect: at 0.6 GB of input CPU 289 -> 201 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 12986 -> 3208 s, shuffle 5.36 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 219 -> 59 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 255 -> 166 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -22,6 +22,9 @@ QUERIES_PER_TILE = 4096
 QUERY_BITS = 6
 # Widths of the error bound, in standard deviations of the estimate.
 BOUND = 4.0
+# Queries that a tile compares together, and the relative error that their products may have.
+QUERIES_AT_ONCE = 16
+ROUNDING = 1e-11
 
 
 def rotation(dimensions: int, seed: int = 5) -> np.ndarray:
@@ -40,32 +43,36 @@ class OneBitCodes:
         self.lengths = np.linalg.norm(vectors, axis=1)
         # Inner product of the unit vector with its unit sign vector.
         self.along = np.abs(turned).sum(axis=1) / (np.sqrt(d) * self.lengths)
+        self.spread = np.sqrt(np.maximum(0, 1 - self.along**2)) / self.along / np.sqrt(max(1, d - 1))
         self.codes = self.pack(turned > 0)
+        self.balance = 2 * np.bitwise_count(self.codes).sum(axis=1, dtype=np.int64) - d
 
     @staticmethod
     def pack(bits: np.ndarray) -> np.ndarray:
         packed = np.packbits(bits, axis=1)
         return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
 
-    def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated inner products with a query, and the half-width of their bounds.
+    def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated inner products with each query, and the half-widths of their bounds.
 
-        The rotated query is rounded to a few bits per coordinate, so its product
-        with the signs is a weighted sum of bit counts.
+        Both have a row for each query.  The rotated queries are rounded to a few bits
+        per coordinate, so their products with the signs are weighted sums of bit counts.
         """
-        turned = query @ rotation_of(self.dimensions)
-        low, step = turned.min(), max(np.ptp(turned) / (2**QUERY_BITS - 1), 1e-300)
+        turned = queries @ rotation_of(self.dimensions)
+        low = turned.min(axis=1, keepdims=True)
+        step = np.maximum(np.ptp(turned, axis=1, keepdims=True) / (2**QUERY_BITS - 1), 1e-300)
         levels = np.rint((turned - low) / step).astype(np.int64)
-        ones = np.zeros(len(self.codes))
-        for bit in range(QUERY_BITS):
-            plane = self.pack((levels[None, :] >> bit & 1).astype(bool))
-            ones += np.bitwise_count(self.codes & plane).sum(axis=1, dtype=np.int64) << bit
-        positive = np.bitwise_count(self.codes).sum(axis=1, dtype=np.int64)
-        signed = 2 * (step * ones + low * positive) - (step * levels.sum() + low * self.dimensions)
-        estimate = self.lengths * signed / (np.sqrt(self.dimensions) * self.along)
-        spread = np.sqrt(np.maximum(0, 1 - self.along**2)) / self.along / np.sqrt(max(1, self.dimensions - 1))
-        rounding = step / 2 * np.sqrt(self.dimensions) / self.along
-        return estimate, self.lengths * (BOUND * spread * np.linalg.norm(query) + rounding)
+        ones = np.zeros((len(queries), len(self.codes)), np.int64)
+        for bit in reversed(range(QUERY_BITS)):
+            ones *= 2
+            planes = self.pack((levels >> bit & 1).astype(bool))
+            for word, plane in zip(self.codes.T, planes.T):
+                ones += np.bitwise_count(word & plane[:, None])
+        signed = step * (2 * ones - levels.sum(axis=1, keepdims=True)) + low * self.balance
+        estimate = signed * (self.lengths / (np.sqrt(self.dimensions) * self.along))
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        rounding = step / 2 * np.sqrt(self.dimensions)
+        return estimate, lengths * (BOUND * self.lengths * self.spread) + rounding * (self.lengths / self.along)
 
 
 _rotations: dict[int, np.ndarray] = {}
@@ -77,17 +84,32 @@ def rotation_of(dimensions: int) -> np.ndarray:
     return _rotations[dimensions]
 
 
-def nearest(codes: OneBitCodes, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact inner products of the k best vectors other than the query's own."""
-    estimate, width = codes.estimate(query)
-    others = ids != query_id
-    at = np.flatnonzero(others)
-    if len(at) > k:
-        lower = (estimate - width)[at]
-        at = at[(estimate + width)[at] >= np.partition(lower, len(at) - k)[len(at) - k]]
-    scores = np.einsum("ij,j->i", vectors[at], query)
-    best = np.lexsort((ids[at], -scores))[:k]
-    return ids[at][best], scores[best]
+def kth_largest(values: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest value of every row, minus infinity if it has fewer."""
+    at = values.shape[1] - k
+    return np.partition(values, at, axis=1)[:, at, None] if at >= 0 else np.full((len(values), 1), -np.inf)
+
+
+def nearest(codes: OneBitCodes, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """Ids and exact inner products of each query's k best vectors other than its own."""
+    estimate, width = codes.estimate(queries)
+    others = ids != query_ids[:, None]
+    near = estimate + width >= kth_largest(np.where(others, estimate - width, -np.inf), k)
+    near = others & (near | (others.sum(axis=1, keepdims=True) <= k))
+    # One product compares all vectors that are near any of the queries.
+    rows = np.flatnonzero(near.any(axis=0))
+    near = near[:, rows]
+    products = np.where(near, queries @ vectors[rows].T, -np.inf)
+    # Its last digits depend on the place of a row, so close calls are decided by sums taken alike.
+    slack = ROUNDING * np.linalg.norm(queries, axis=1, keepdims=True) * codes.lengths.max()
+    near &= ~(products < kth_largest(products, k) - slack)
+    found = []
+    for query_id, query, close in zip(query_ids, queries, near):
+        at = rows[close]
+        scores = np.einsum("ij,j->i", vectors[at], query)
+        best = np.lexsort((ids[at], -scores))[:k]
+        found.append((np.full(len(best), query_id), ids[at][best], scores[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def _tile(k: int):
@@ -102,9 +124,9 @@ def _tile(k: int):
                     continue
                 matrix, ids = np.stack(rows["vector"].to_numpy()), rows["id"].to_numpy()
                 codes = OneBitCodes(matrix)
-                for query_id, query in zip(asked["id"].to_numpy(), asked["vector"]):
-                    found, scores = nearest(codes, matrix, ids, np.asarray(query), query_id, k)
-                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores}))
+                for at in range(0, len(asked), QUERIES_AT_ONCE):
+                    some = asked.iloc[at : at + QUERIES_AT_ONCE]
+                    out.append(nearest(codes, matrix, ids, np.stack(some["vector"].to_numpy()), some["id"].to_numpy(), k))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     return run

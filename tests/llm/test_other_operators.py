@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,31 @@ def test_neighbours_equal_those_of_a_full_scan(spark, monkeypatch):
     assert neighbours.nearest_neighbours(vectors.where("false"), few).count() == 0
 
 
+def test_a_tile_compares_many_queries_at_a_time(monkeypatch):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(500, 20)) * rng.uniform(0.2, 3, (500, 1))
+    # Equal vectors tie, and two vectors may share an id.
+    matrix[100:180] = matrix[100]
+    ids = rng.permutation(500)
+    ids[7] = ids[3]
+    table = pd.DataFrame({"id": ids, "vector": list(matrix)})
+    calls, estimate = [], neighbours.OneBitCodes.estimate
+    monkeypatch.setattr(neighbours.OneBitCodes, "estimate", lambda codes, asked: calls.append(1) or estimate(codes, asked))
+    found = neighbours._tile(10)(table, table[90:130])
+    assert len(calls) == 3
+    for at in range(90, 130):
+        scores = np.einsum("ij,j->i", matrix, matrix[at])
+        order = [i for i in np.lexsort((ids, -scores)) if ids[i] != ids[at]][:10]
+        own = found[found["query_id"] == ids[at]]
+        assert own["vec_id"].tolist() == ids[order].tolist() and own["score"].tolist() == scores[order].tolist()
+    few = neighbours._tile(10)(table[3:8], table[3:8])
+    assert few.groupby("query_id").size().to_dict() == {i: 4 for i in ids[4:7]} | {ids[3]: 6}
+    # A vector alone finds none; lengths that round to zero don't hide a vector.
+    assert not len(neighbours._tile(10)(table[:1], table[:1]))
+    tiny = pd.DataFrame({"id": [1, 2], "vector": [np.full(4, 1e-200), np.ones(4)]})
+    assert neighbours._tile(10)(tiny, tiny)["vec_id"].tolist() == [2, 1]
+
+
 MIXED = "doc_id long, text string, source string, copy int, rate int, weight int"
 
 
