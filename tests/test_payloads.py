@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pigeon.operators.topics import raw_record_reason
 from pigeon.payloads import codec
-from pigeon.payloads.envelope import csv_record, parse_records
+from pigeon.payloads.envelope import csv_record, parse_records, record_fields
 from pigeon.schemas import RAW_FIELDS
 
 ENVELOPE_DDL = "schema string, content string"
@@ -72,6 +72,18 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark):
     assert plan.count("regexp_extract_all(") == 1
 
 
+def test_odd_records_are_split_as_written(spark):
+    # Made-up texts with stray quotes, blanks and line breaks, and their fields as written.
+    cases = {
+        "": [""], ",a,": ["", "a", ""], "\r\n\n,a\nb": ["", "a"], '"a,b': ["", "b"], '"a"b"",c': ['ab""', "c"],
+        ' "a""b" ,"" , x y ': ['a"b', "", " x y "], 'a"b,c"d': ['a"b', 'c"d'], '"a\r\nb",c\r\nd': ["a\r\nb", "c"],
+        '"a"\t"b",""""': ['a\t"b"', '"'], "\n \n\"a\",b": [" "], "a," * 9999: ["a"] * 9999 + [""],
+    }
+    df = spark.createDataFrame([(text,) for text in cases], "text string")
+    fields = df.select("text", record_fields(F.col("text"), trim=False).alias("fields"))
+    assert {r.text: r.fields for r in fields.collect()} == cases
+
+
 def test_bad_envelopes_are_undecodable(spark):
     df = spark.createDataFrame(
         [(None,), (bytearray(b"\xff\xfe\x9f"),), (bytearray(b"\x0a\x2a\x63"),)], "value binary"

@@ -266,3 +266,15 @@ def test_topic_pattern_matches_whole_names(spark):
     df = spark.createDataFrame([("sms-raw",), ("sms-raw-replay",), ("xsms-raw",)], "topic string")
     assert [r.topic for r in df.where(topic_matches("sms-raw")).collect()] == ["sms-raw"]
     assert sorted(r.topic for r in df.where(topic_matches("sms-raw.*")).collect()) == ["sms-raw", "sms-raw-replay"]
+
+
+def test_spam_alerts_parse_each_record_once(spark):
+    # Made-up records: two alike from a listed number, one from another, one without a time, one that is no envelope.
+    texts = ["win,NA,80-1,91-11,15", "win,NA,80-1,91-11,15", "hi,NA,80-1,80-2,15", "win,NA,80-1,91-11,soon", None]
+    rows = spark.createDataFrame([(0, i, text) for i, text in enumerate(texts)], "partition int, offset long, text string")
+    value = codec.encode_envelope(F.lit("content,country,recipient,sender,timestamp"), F.col("text"))
+    records = rows.select("partition", "offset", F.when(F.col("text").isNotNull(), value).alias("value"))
+    countries = spark.createDataFrame([("NA", None, None, "Namibia")], "country string, latitude double, longitude double, name string")
+    alerts = jobs.spam_alerts(records, countries, spark.createDataFrame([("9111",), ("91-11",)], "spamPhoneNo string"))
+    assert sorted((r.offset, r.sender_norm, r.content) for r in alerts.collect()) == [(0, "9111", "win"), (1, "9111", "win")]
+    assert alerts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
